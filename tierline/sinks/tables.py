@@ -97,8 +97,16 @@ def write_table(
     return name
 
 
-def replace_table(df: DataFrame, name: str, bucket_by: tuple[int, Sequence[str]] | None = None) -> None:
-    """Create ``name`` or replace its data and schema; the old table survives a failed write."""
+def replace_table(
+    df: DataFrame,
+    name: str,
+    bucket_by: tuple[int, Sequence[str]] | None = None,
+    options: dict[str, str] | None = None,
+) -> None:
+    """Create ``name`` or replace its data and schema; the old table survives a failed write.
+
+    ``options`` are stored with the table and used by every read of it.
+    """
     spark = df.sparkSession
     name = name.lower()
     namespace, table = split_name(name)
@@ -110,6 +118,8 @@ def replace_table(df: DataFrame, name: str, bucket_by: tuple[int, Sequence[str]]
     location = f"{_namespace_location(spark, namespace)}/{table}/v{token}"
     staging = f"{namespace}.{table}__staging_{token}"
     writer = df.write.format("parquet").option("path", location)
+    if options:
+        writer = writer.options(**options)
     if bucket_by is not None:
         buckets, columns = bucket_by
         writer = writer.bucketBy(buckets, *columns).sortBy(*columns)
@@ -129,9 +139,18 @@ def replace_table(df: DataFrame, name: str, bucket_by: tuple[int, Sequence[str]]
     spark.catalog.refreshTable(name)
 
 
-def create_empty_table(spark: SparkSession, name: str, schema) -> None:
+def create_empty_table(spark: SparkSession, name: str, schema, options: dict[str, str] | None = None) -> None:
     """Create (or replace) ``name`` as an empty table with ``schema``."""
-    replace_table(spark.createDataFrame([], schema), name)
+    replace_table(spark.createDataFrame([], schema), name, options=options)
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """Storage location of a session-catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(name)}").collect()
+    for r in rows:
+        if r[0] == "Location":
+            return r[1]
+    raise ValueError(f"table {name} has no location")
 
 
 def append_table(df: DataFrame, name: str) -> None:
