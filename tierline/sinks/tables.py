@@ -102,10 +102,13 @@ def replace_table(
     name: str,
     bucket_by: tuple[int, Sequence[str]] | None = None,
     options: dict[str, str] | None = None,
+    properties: dict[str, str] | None = None,
 ) -> None:
     """Create ``name`` or replace its data and schema; the old table survives a failed write.
 
     ``options`` are stored with the table and used by every read of it.
+    ``properties`` are set on the new version before it goes live, so they
+    change together with the data.
     """
     spark = df.sparkSession
     name = name.lower()
@@ -128,6 +131,9 @@ def replace_table(
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {_quoted(staging)}")
         raise
+    if properties:
+        assignments = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+        spark.sql(f"ALTER TABLE {_quoted(staging)} SET TBLPROPERTIES ({assignments})")
     if table_exists(spark, name):
         retired = f"{namespace}.{table}__retired_{token}"
         spark.sql(f"ALTER TABLE {_quoted(name)} RENAME TO {_quoted(retired)}")
