@@ -74,3 +74,16 @@ def stratified_sample_by_type(
     draw = F.pmod(F.xxhash64(F.lit(seed), "feed", "record_id"), F.lit(scale))
     kept = rows.where(draw < F.lit(int(round(fraction * scale))))
     return kept.dropDuplicates(["feed", "record_id"]).select("feed", "record_id", "type", "name")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the exact part of the heavy-hitter report.
+
+APPROX_HEAVY_HITTER_NAMES_SQL = """
+WITH r AS (SELECT 'car' AS feed, name FROM car_feed UNION ALL SELECT 'bike', name FROM bike_feed),
+t AS (SELECT feed, count(*) AS total FROM r GROUP BY feed)
+SELECT feed, name, count(*) AS est_rows FROM r JOIN t USING (feed)
+WHERE name IS NOT NULL GROUP BY feed, name, total HAVING count(*) >= total * 0.005
+"""
+
+REFERENCE_SQL = {"approx_heavy_hitter_names": APPROX_HEAVY_HITTER_NAMES_SQL}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tierline.functions.measures import first_number
 from tierline.functions.text import fold
 from tierline.sources.feeds import read_feeds
+from tierline.plans import reference_sql as _r
 
 
 def duplicate_names_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +71,38 @@ def cross_feed_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where((F.col("car_rows") > 0) & (F.col("bike_rows") > 0))
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+
+DUPLICATE_NAMES_REPORT_SQL = f"""
+SELECT feed, name, count(*) AS rows, count(DISTINCT record_id) AS records,
+       min(scraped_at) AS first_scraped, max(scraped_at) AS last_scraped
+FROM {_r.feeds('name, record_id, scraped_at')} WHERE name IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+CONFLICTING_DUPLICATES_SQL = f"""
+SELECT * FROM (
+  SELECT feed, name,
+         count(DISTINCT {_r.first_number('mileage')}) AS mileage_values,
+         count(DISTINCT {_r.first_number('cc')}) AS cc_values,
+         count(DISTINCT {_r.first_number('power')}) AS power_values,
+         count(DISTINCT type) AS type_values
+  FROM {_r.feeds('name, type, mileage, cc, power')} WHERE name IS NOT NULL GROUP BY ALL)
+WHERE greatest(mileage_values, cc_values, power_values, type_values) > 1
+"""
+
+CROSS_FEED_NAME_COLLISIONS_SQL = """
+SELECT c.name, c.car_rows, b.bike_rows
+FROM (SELECT name, count(*) AS car_rows FROM car_feed WHERE name IS NOT NULL GROUP BY name) c
+JOIN (SELECT name, count(*) AS bike_rows FROM bike_feed WHERE name IS NOT NULL GROUP BY name) b USING (name)
+"""
+
+REFERENCE_SQL = {
+    "duplicate_names_report": DUPLICATE_NAMES_REPORT_SQL,
+    "conflicting_duplicates": CONFLICTING_DUPLICATES_SQL,
+    "cross_feed_name_collisions": CROSS_FEED_NAME_COLLISIONS_SQL,
+}

@@ -11,6 +11,7 @@ from tierline.functions.quality import DETAILS_COLUMN, STAMP_COLUMN, STATUS_COLU
 from tierline.operators.clean import dedup, parse_measures as parse_measure_columns
 from tierline.operators.combine import union_by_name as stack_by_name
 from tierline.operators.quality import flag_missing, run_start, stamp
+from tierline.plans import reference_sql as _r
 from tierline.sources.feeds import read_feed
 
 
@@ -72,3 +73,35 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         invalid.select("record_id", "name", "type", DETAILS_COLUMN), "raw_vehicles.cars_quarantine"
     )
     return spark.table(table)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+VALIDATE_REQUIRED_SQL = f"SELECT record_id, name, type, {_r.MISSING_DETAILS} AS _validation_details FROM bike_feed"
+
+VALIDATION_STATUS_SQL = f"""
+SELECT record_id, d AS _validation_details, CASE WHEN d = '' THEN 'VALID' ELSE 'INVALID' END AS _validation_status
+FROM (SELECT record_id, {_r.MISSING_DETAILS} AS d FROM car_feed)
+"""
+
+EXTRACT_NUMBER_SQL = f"SELECT record_id, cc, {_r.first_number('cc')} AS cc_value FROM car_feed"
+
+PARSE_MEASURES_SQL = f"""
+SELECT * REPLACE ({_r.first_number('mileage')} AS mileage, {_r.first_number('cc')} AS cc,
+                  {_r.first_number('power')} AS power, {_r.first_number('rating')} AS rating)
+FROM bike_feed
+"""
+
+QUARANTINE_INVALID_ROWS_SQL = f"""
+SELECT record_id, name, type, d AS _validation_details
+FROM (SELECT *, {_r.MISSING_DETAILS} AS d FROM car_feed) WHERE d <> ''
+"""
+
+REFERENCE_SQL = {
+    "validate_required": VALIDATE_REQUIRED_SQL,
+    "validation_status": VALIDATION_STATUS_SQL,
+    "extract_number": EXTRACT_NUMBER_SQL,
+    "parse_measures": PARSE_MEASURES_SQL,
+    "quarantine_invalid_rows": QUARANTINE_INVALID_ROWS_SQL,
+}

@@ -26,7 +26,6 @@ CSV_OPTIONS = {
     "header": True,
     "sep": ",",
     "nullValue": "\\N",
-    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "multiLine": True,
@@ -146,3 +145,42 @@ def export_partitioned_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     back = read_files(spark, path, format="parquet", schema=back_schema)
     back = back.withColumn("type", decode_partition_value(F.col("type")))
     return back.groupBy("feed", "type").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): every round trip returns its input unchanged.
+
+SCAN_PARQUET_SQL = "SELECT * FROM car_feed"
+SCAN_CSV_SQL = "SELECT * EXCLUDE (features, dimensions) FROM car_feed"
+SCAN_ANY_FORMAT_SQL = "SELECT *, 'orc' AS format FROM car_feed UNION ALL SELECT *, 'json' AS format FROM car_feed"
+SCAN_TABLE_SQL = "SELECT * FROM car_feed"
+SINK_FILES_SQL = "SELECT * EXCLUDE (correction_id, batch_no) FROM spec_corrections"
+SINK_TABLE_REPLACE_SQL = "SELECT * FROM bike_feed"
+SINK_TABLE_APPEND_SQL = """
+SELECT * FROM vehicle_catalog
+UNION ALL
+SELECT feed, name, type, CAST(mileage AS FLOAT), CAST(cc AS FLOAT), CAST(power AS FLOAT),
+       CAST(rating AS FLOAT), seats, updated_at
+FROM spec_corrections
+"""
+SINK_TEMPLATED_SQL = """
+SELECT 'raw_vehicles.cars' AS destination, count(*) AS rows FROM car_feed
+UNION ALL SELECT 'raw_vehicles.bikes', count(*) FROM bike_feed
+"""
+EXPORT_PARTITIONED_BY_TYPE_SQL = """
+SELECT feed, type, count(*) AS rows
+FROM (SELECT 'car' AS feed, type FROM car_feed UNION ALL SELECT 'bike', type FROM bike_feed)
+GROUP BY ALL
+"""
+
+REFERENCE_SQL = {
+    "scan_parquet": SCAN_PARQUET_SQL,
+    "scan_csv": SCAN_CSV_SQL,
+    "scan_any_format": SCAN_ANY_FORMAT_SQL,
+    "scan_table": SCAN_TABLE_SQL,
+    "sink_files": SINK_FILES_SQL,
+    "sink_table_replace": SINK_TABLE_REPLACE_SQL,
+    "sink_table_append": SINK_TABLE_APPEND_SQL,
+    "sink_templated": SINK_TEMPLATED_SQL,
+    "export_partitioned_by_type": EXPORT_PARTITIONED_BY_TYPE_SQL,
+}

@@ -11,6 +11,7 @@ from tierline.functions.quality import DETAILS_COLUMN, STATUS_COLUMN, is_missing
 from tierline.functions.time import hours_between, utc_date
 from tierline.operators.quality import flag_missing
 from tierline.sources.feeds import read_feeds
+from tierline.plans import reference_sql as _r
 
 TEXT_FIELDS = ("name", "type", "brand", "mileage", "cc", "power", "rating", "price")
 MEASURE_FIELDS = ("mileage", "cc", "power", "rating")
@@ -149,3 +150,94 @@ def exact_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
             ).select(F.lit(feed).alias("feed"), "record_id", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
         )
     return parts[0].unionByName(parts[1]).where(F.col("copies") >= 2)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the reports return.
+
+
+VALIDATION_SUMMARY_SQL = f"""
+SELECT feed, CASE WHEN d = '' THEN 'VALID' ELSE 'INVALID' END AS _validation_status,
+       d AS _validation_details, count(*) AS rows
+FROM (SELECT feed, {_r.MISSING_DETAILS} AS d FROM {_r.feeds('name, type')})
+GROUP BY ALL
+"""
+
+MISSING_FIELD_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT feed, '{f}' AS field, count(*) AS rows,
+       count(*) FILTER (WHERE {f} IS NULL) AS nulls,
+       count(*) FILTER (WHERE {f} = '') AS empties,
+       count(*) FILTER (WHERE {f} <> '' AND regexp_full_match({f}, '{_r.WHITE_SPACE_CLASS}+')) AS blanks,
+       count(*) FILTER (WHERE {f} <> '' AND NOT regexp_full_match({f}, '{_r.WHITE_SPACE_CLASS}+')) AS present
+    FROM {_r.feeds(', '.join(TEXT_FIELDS))} GROUP BY feed"""
+    for f in TEXT_FIELDS
+)
+
+_MEASURE_TEXTS = " UNION ALL ".join(
+    f"SELECT feed, '{m}' AS measure, {m} AS text FROM {_r.feeds(m)}" for m in MEASURE_FIELDS
+)
+
+MEASURE_PATTERN_PROFILE_SQL = f"""
+SELECT feed, measure, regexp_replace(text, '[0-9]+', '#', 'g') AS pattern, count(*) AS rows
+FROM ({_MEASURE_TEXTS}) GROUP BY ALL
+"""
+
+UNPARSEABLE_MEASURES_SQL = f"""
+SELECT feed, measure, text, count(*) AS rows
+FROM ({_MEASURE_TEXTS})
+WHERE text IS NOT NULL AND text <> '' AND NOT regexp_full_match(text, '{_r.WHITE_SPACE_CLASS}+')
+  AND {_r.first_number('text')} IS NULL
+GROUP BY ALL
+"""
+
+CLOCK_ANOMALIES_SQL = f"""
+SELECT DISTINCT feed, record_id,
+  CASE WHEN scraped_at IS NULL THEN 'missing'
+       WHEN scraped_at > ingested_at THEN 'after_arrival'
+       ELSE 'too_old' END AS anomaly,
+  scraped_at, ingested_at
+FROM {_r.feeds('record_id, scraped_at, ingested_at')}
+WHERE scraped_at IS NULL OR scraped_at > ingested_at
+   OR {_r.micros('ingested_at')} - {_r.micros('scraped_at')} > 366 * 86400000000
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT feed, {_r.utc_date('ingested_at')} AS ingest_date, count(*) AS rows,
+       count(*) FILTER (WHERE scraped_at IS NOT NULL
+                        AND {_r.micros('ingested_at')} - {_r.micros('scraped_at')} > 48 * 3600000000) AS late_rows
+FROM {_r.feeds('scraped_at, ingested_at')} GROUP BY ALL
+"""
+
+DAILY_INGEST_COUNTS_SQL = f"""
+SELECT feed, {_r.utc_date('ingested_at')} AS ingest_date, count(*) AS rows,
+       count(DISTINCT record_id) AS records, count(DISTINCT name) AS names,
+       count(*) FILTER (WHERE coalesce(type, '') = '' OR coalesce(name, '') = '') AS invalid_rows
+FROM {_r.feeds('record_id, name, type, ingested_at')} GROUP BY ALL
+"""
+
+_ROW_TEXT = {
+    feed: f"CAST(row({', '.join(cols)}) AS VARCHAR)"
+    for feed, cols in (
+        ("car", [f.name for f in schemas.CAR_FEED.fields]),
+        ("bike", [f.name for f in schemas.BIKE_FEED.fields]),
+    )
+}
+
+EXACT_REDELIVERIES_SQL = f"""
+SELECT 'car' AS feed, record_id, count(*) AS copies, count(DISTINCT {_ROW_TEXT['car']}) = 1 AS identical
+FROM car_feed GROUP BY record_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'bike' AS feed, record_id, count(*) AS copies, count(DISTINCT {_ROW_TEXT['bike']}) = 1 AS identical
+FROM bike_feed GROUP BY record_id HAVING count(*) >= 2
+"""
+
+REFERENCE_SQL = {
+    "validation_summary": VALIDATION_SUMMARY_SQL,
+    "missing_field_profile": MISSING_FIELD_PROFILE_SQL,
+    "measure_pattern_profile": MEASURE_PATTERN_PROFILE_SQL,
+    "unparseable_measures": UNPARSEABLE_MEASURES_SQL,
+    "clock_anomalies": CLOCK_ANOMALIES_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
+    "daily_ingest_counts": DAILY_INGEST_COUNTS_SQL,
+    "exact_redeliveries": EXACT_REDELIVERIES_SQL,
+}

@@ -10,6 +10,7 @@ from tierline.functions.text import fold
 from tierline.operators.joins import join_small
 from tierline.plans.common import vehicles
 from tierline.sources.feeds import read_brands, read_feed, read_feeds
+from tierline.plans import reference_sql as _r
 
 
 def latest_record_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,3 +217,105 @@ def catalog_feed_diff(spark: SparkSession, data_dir: str, tolerance: float = 0.0
         in_feed.alias("in_feed"),
         F.when(comparable, changed).alias("power_changed"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+
+LATEST_RECORD_PER_NAME_SQL = f"""
+WITH {_r.VEHICLES_CTE}
+SELECT feed, name, record_id, type, mileage, cc, power, ingested_at FROM vehicles
+"""
+
+SPECS_BY_TYPE_SQL = f"""
+WITH {_r.VEHICLES_CTE}
+SELECT feed, type, count(*) AS vehicles, avg(CAST(power AS DOUBLE)) AS avg_power,
+       min(power) AS min_power, max(power) AS max_power,
+       avg(CAST(mileage AS DOUBLE)) AS avg_mileage, avg(CAST(cc AS DOUBLE)) AS avg_cc
+FROM vehicles GROUP BY ALL
+"""
+
+SPEC_COMPLETENESS_SQL = f"""
+WITH {_r.VEHICLES_CTE}
+SELECT feed, count(*) AS vehicles,
+       count(*) FILTER (WHERE mileage IS NOT NULL AND cc IS NOT NULL AND power IS NOT NULL) AS complete,
+       count(*) FILTER (WHERE mileage IS NOT NULL AND cc IS NOT NULL AND power IS NOT NULL) / count(*) AS share
+FROM vehicles GROUP BY feed
+"""
+
+TOP_POWER_PER_TYPE_SQL = f"""
+WITH {_r.VEHICLES_CTE}
+SELECT feed, type, name, record_id, power, rank FROM (
+  SELECT *, rank() OVER (PARTITION BY feed, type ORDER BY power DESC) AS rank
+  FROM vehicles WHERE power IS NOT NULL) WHERE rank <= 3
+"""
+
+POWER_PERCENTILE_IN_TYPE_SQL = f"""
+WITH {_r.VEHICLES_CTE}
+SELECT feed, name, type, power, percent_rank() OVER (PARTITION BY feed, type ORDER BY power) AS pct
+FROM vehicles WHERE type IS NOT NULL AND power IS NOT NULL
+"""
+
+SPEC_OUTLIERS_SQL = f"""
+WITH {_r.VEHICLES_CTE},
+v AS (SELECT * FROM vehicles WHERE type IS NOT NULL AND power IS NOT NULL),
+q AS (SELECT feed, type, quantile_cont(CAST(power AS DOUBLE), 0.25) AS q1,
+             quantile_cont(CAST(power AS DOUBLE), 0.75) AS q3 FROM v GROUP BY ALL)
+SELECT feed, name, type, power, q1, q3 FROM v JOIN q USING (feed, type)
+WHERE power < q1 - 3 * (q3 - q1) OR power > q3 + 3 * (q3 - q1)
+"""
+
+FEATURE_POPULARITY_SQL = f"""
+WITH {_r.VEHICLES_CTE},
+f AS (SELECT feed, name, unnest(features) AS feature FROM vehicles)
+SELECT feed, feature, count(DISTINCT name) AS vehicles, count(*) AS mentions FROM f GROUP BY ALL
+"""
+
+RATING_HISTOGRAM_SQL = f"""
+SELECT floor(CAST({_r.first_number('rating')} AS DOUBLE) * 2) / 2 AS bucket, count(DISTINCT record_id) AS records
+FROM bike_feed GROUP BY ALL
+"""
+
+SCRAPE_GAPS_SQL = f"""
+WITH t AS (SELECT DISTINCT feed, name, scraped_at FROM {_r.feeds('name, scraped_at')} WHERE name IS NOT NULL),
+g AS (SELECT feed, name, scraped_at,
+             {_r.micros('scraped_at')} - lag({_r.micros('scraped_at')}) OVER (PARTITION BY feed, name ORDER BY scraped_at) AS gap
+      FROM t WHERE scraped_at IS NOT NULL)
+SELECT n.feed, n.name, coalesce(s.scrapes, 0) AS scrapes, s.max_gap / 86400000000.0 AS max_gap_days
+FROM (SELECT DISTINCT feed, name FROM t) n
+LEFT JOIN (SELECT feed, name, count(*) AS scrapes, max(gap) AS max_gap FROM g GROUP BY ALL) s USING (feed, name)
+"""
+
+CATALOG_FEED_DIFF_SQL = f"""
+WITH {_r.VEHICLES_CTE},
+c AS (SELECT feed, name, min(CAST(power AS DOUBLE)) AS cmin, max(CAST(power AS DOUBLE)) AS cmax
+      FROM vehicle_catalog WHERE name IS NOT NULL GROUP BY ALL)
+SELECT coalesce(c.feed, v.feed) AS feed, coalesce(c.name, v.name) AS name,
+       c.name IS NOT NULL AS in_catalog, v.name IS NOT NULL AS in_feed,
+       CASE WHEN c.name IS NOT NULL AND v.name IS NOT NULL AND v.power IS NOT NULL AND c.cmin IS NOT NULL
+            THEN c.cmax - v.power > 0.05 OR v.power - c.cmin > 0.05 END AS power_changed
+FROM c FULL OUTER JOIN vehicles v ON c.feed = v.feed AND c.name = v.name
+"""
+
+TYPE_FUEL_ROLLUP_SQL = f"""
+WITH {_r.VEHICLES_CTE},
+cars AS (SELECT v.*, l.fuel_type FROM vehicles v JOIN (SELECT DISTINCT record_id, fuel_type FROM car_feed) l USING (record_id)
+         WHERE v.feed = 'car')
+SELECT type, fuel_type, grouping(type, fuel_type) AS level, count(*) AS vehicles
+FROM cars GROUP BY ROLLUP (type, fuel_type)
+"""
+
+REFERENCE_SQL = {
+    "latest_record_per_name": LATEST_RECORD_PER_NAME_SQL,
+    "specs_by_type": SPECS_BY_TYPE_SQL,
+    "spec_completeness": SPEC_COMPLETENESS_SQL,
+    "top_power_per_type": TOP_POWER_PER_TYPE_SQL,
+    "power_percentile_in_type": POWER_PERCENTILE_IN_TYPE_SQL,
+    "spec_outliers": SPEC_OUTLIERS_SQL,
+    "feature_popularity": FEATURE_POPULARITY_SQL,
+    "rating_histogram": RATING_HISTOGRAM_SQL,
+    "scrape_gaps": SCRAPE_GAPS_SQL,
+    "catalog_feed_diff": CATALOG_FEED_DIFF_SQL,
+    "type_fuel_rollup": TYPE_FUEL_ROLLUP_SQL,
+}
