@@ -10,8 +10,10 @@ from tierline.functions.time import utc_date
 from tierline.operators.joins import join_small
 from tierline.sources.feeds import read_feeds
 
-# HyperLogLog++ relative standard deviation; 1% keeps a 5% bound at five sigmas.
-DISTINCT_RSD = 0.01
+# DataSketches HLL with 2^14 buckets: about 0.8% relative standard error, so a 5%
+# bound holds at six sigmas; small days are counted exactly (the sketch keeps
+# an exact list of hashed names until it fills up).
+HLL_LG_K = 14
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 HEAVY_HITTER_SHARE = 0.005
@@ -19,12 +21,17 @@ SAMPLE_FRACTION = 0.01
 
 
 def approx_distinct_names_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct names per feed and UTC scrape day (HyperLogLog++, mergeable sketches)."""
+    """Estimated distinct names per feed and UTC scrape day.
+
+    Each partition builds a small HLL sketch per day and only sketches are
+    shuffled and merged, so memory per group is bounded whatever the day's size.
+    """
     rows = read_feeds(spark, data_dir, ["name", "scraped_at"]).where(
         F.col("name").isNotNull() & F.col("scraped_at").isNotNull()
     )
     return rows.groupBy("feed", utc_date("scraped_at").alias("scrape_date")).agg(
-        F.approx_count_distinct("name", DISTINCT_RSD).alias("est_names")
+        # Sketch a 64-bit hash of the name: the sketch ignores empty strings, and '' is a name.
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("name"), HLL_LG_K)).alias("est_names")
     )
 
 
