@@ -135,21 +135,41 @@ def daily_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records delivered two or more times, and whether all copies are equal in every column.
 
-    Equality is exact and null-safe: the smallest and the largest whole row of
-    a record (struct ordering) are compared, so no hash can collide.
+    Rows are not shuffled whole.  First, per record, the copies and the
+    smallest and largest 64-bit hash of the whole row are aggregated: only ids
+    and hashes cross the network.  Copies with different hashes certainly
+    differ.  For records whose hashes all agree (almost every repeated record),
+    equality is then confirmed exactly and null-safely by comparing the
+    smallest and largest whole row, over just those records' rows.
     """
+    from tierline.operators.joins import join_small
     from tierline.sources.feeds import read_feed
 
     parts = []
     for feed in ("car", "bike"):
         df = read_feed(spark, data_dir, feed)
+        row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+        per_record = (
+            df.groupBy("record_id")
+            .agg(F.count(F.lit(1)).alias("copies"), F.min(row_hash).alias("_hmin"), F.max(row_hash).alias("_hmax"))
+            .where(F.col("copies") >= 2)
+        )
+        same_hash = per_record.where(F.col("_hmin") == F.col("_hmax")).select("record_id")
         row = F.struct(*df.columns)
+        confirmed = (
+            join_small(df, same_hash, ["record_id"], "left_semi", max_rows=1_000_000)
+            .groupBy("record_id")
+            .agg(F.min(row).eqNullSafe(F.max(row)).alias("_equal"))
+        )
         parts.append(
-            df.groupBy("record_id").agg(
-                F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
-            ).select(F.lit(feed).alias("feed"), "record_id", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
+            per_record.join(confirmed, "record_id", "left").select(
+                F.lit(feed).alias("feed"),
+                "record_id",
+                "copies",
+                F.coalesce(F.col("_equal"), F.lit(False)).alias("identical"),
+            )
         )
-    return parts[0].unionByName(parts[1]).where(F.col("copies") >= 2)
+    return parts[0].unionByName(parts[1])
 
 
 # ---------------------------------------------------------------------------
