@@ -1,7 +1,7 @@
 """Learned specifications: fuel-economy imputation, body-type prediction and market segments.
 
 All models are Spark MLlib pipelines, so feature preparation, training and
-scoring run distributed over the vehicles; nothing is collected to the driver.
+scoring run distributed over the vehicles; nothing is collected to the Spark driver.
 Missing numeric inputs are imputed with training medians plus a missing-value
 indicator; categorical inputs are indexed with an extra bucket for unseen or
 null values, and the tree models split on them directly.
