@@ -49,7 +49,8 @@ def main(argv: list[str] | None = None) -> None:
         for module in REPORT_MODULES:
             plans = importlib.import_module(f"tierline.plans.{module}")
             if hasattr(plans, args.name):
-                write_files(getattr(plans, args.name)(spark, args.data_dir), args.out, mode="overwrite")
+                # The default mode refuses an existing output folder rather than replacing it.
+                write_files(getattr(plans, args.name)(spark, args.data_dir), args.out)
                 break
         else:
             parser.error(f"unknown report {args.name!r}")

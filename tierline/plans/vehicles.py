@@ -95,8 +95,9 @@ def spec_outliers(spark: SparkSession, data_dir: str, fence: float = 3.0) -> Dat
     )
     p = F.col("power").cast("double")
     iqr = F.col("q3") - F.col("q1")
+    # One quartile row per feed and type: broadcast behind a row-count check.
     return (
-        v.join(quartiles, ["feed", "type"])
+        join_small(v, quartiles, ["feed", "type"], max_rows=100_000)
         .where((p < F.col("q1") - fence * iqr) | (p > F.col("q3") + fence * iqr))
         .select("feed", "name", "type", "power", "q1", "q3")
     )
