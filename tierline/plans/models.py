@@ -12,7 +12,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Imputer, IndexToString, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    CountVectorizer,
+    Imputer,
+    IndexToString,
+    StandardScaler,
+    StringIndexer,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -81,36 +88,38 @@ def mileage_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict a car's body type (folded) from its measures, size, seats, fuel and transmission.
+    """Predict a car's body type from its measures, seats, fuel, transmission and equipment list.
 
-    Trained on vehicles with a known type outside the hold-out; returns the
-    hold-out with its actual type and every vehicle whose type is missing.
+    The label is the type folded to NFC, case-folded and trimmed; cars without
+    a type cannot be labelled and are left out.  The model learns from the
+    vehicles outside the hold-out and returns the hold-out with its actual and
+    predicted labels.  Equipment lists enter as binary feature-presence
+    vectors; the forest splits on them with the numeric and categorical inputs.
     """
-    v = _car_vehicles(spark, data_dir, ("seats", "fuel_type", "transmission", "dimensions"))
-    v = v.withColumns({d: F.col(f"dimensions.{d}") for d in ("length_mm", "width_mm", "height_mm")})
-    numeric = ["cc", "power", "mileage", "seats", "length_mm", "width_mm", "height_mm"]
+    v = vehicles(spark, data_dir, extra=("seats", "fuel_type", "transmission", "features"), feeds=("car",))
+    v = v.withColumn("label_text", fold("type", collapse_spaces=False)).where(
+        F.col("label_text").isNotNull() & (F.col("label_text") != "")
+    )
+    v = v.withColumn("features_list", F.coalesce(F.col("features"), F.array().cast("array<string>")))
+    numeric = ["cc", "power", "mileage", "seats"]
     categorical = ["fuel_type", "transmission"]
     v = _with_missing_flags(v, numeric)
-    known = F.col("type_folded").isNotNull() & (F.col("type_folded") != "")
     holdout = (F.col("record_id") % HOLDOUT_MODULUS) == 0
-    train = v.where(known & ~holdout)
-    score = v.where((known & holdout) | ~known)
+    train = v.where(~holdout)
+    test = v.where(holdout)
 
-    label = StringIndexer(inputCol="type_folded", outputCol="label", handleInvalid="skip")
+    label = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip")
     num_stages, num_features = _numeric_stages(numeric)
     cat_stages, cat_features = _categorical_stages(categorical)
-    assembler = VectorAssembler(inputCols=num_features + cat_features, outputCol="features")
-    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=60, maxDepth=10, maxBins=64, seed=SEED)
-    fitted = Pipeline(stages=[label, *num_stages, *cat_stages, assembler, forest]).fit(train)
-    to_text = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=fitted.stages[0].labels)
-    scored = to_text.transform(fitted.transform(score))
-    return scored.select(
-        "name",
-        "record_id",
-        F.col("type_folded").alias("actual_type"),
-        "predicted_type",
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    equipment = CountVectorizer(inputCol="features_list", outputCol="equipment", binary=True, minDF=2.0)
+    assembler = VectorAssembler(inputCols=num_features + cat_features + ["equipment"], outputCol="vector")
+    forest = RandomForestClassifier(
+        labelCol="label", featuresCol="vector", numTrees=80, maxDepth=12, maxBins=64, seed=SEED
     )
+    fitted = Pipeline(stages=[label, *num_stages, *cat_stages, equipment, assembler, forest]).fit(train)
+    to_text = IndexToString(inputCol="prediction", outputCol="predicted", labels=fitted.stages[0].labels)
+    scored = to_text.transform(fitted.transform(test))
+    return scored.select("name", "record_id", F.col("label_text").alias("actual"), "predicted")
 
 
 def kmeans_spec_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:

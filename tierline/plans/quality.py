@@ -53,15 +53,22 @@ def missing_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _measure_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(feed, measure, text, rows): distinct measure texts with their row counts."""
+def _measure_texts(spark: SparkSession, data_dir: str, car_rating: bool = True) -> DataFrame:
+    """(feed, measure, text, rows): distinct measure texts with their row counts.
+
+    Without ``car_rating`` the car feed's rating (not a parsed measure of cars) is left out.
+    """
     rows = read_feeds(spark, data_dir, list(MEASURE_FIELDS))
+    if not car_rating:
+        rows = rows.withColumn("rating", F.when(F.col("feed") == "bike", F.col("rating")))
     stacked = rows.select(
         "feed",
         F.explode(
             F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("text")) for m in MEASURE_FIELDS])
         ).alias("m"),
     ).select("feed", "m.measure", "m.text")
+    if not car_rating:
+        stacked = stacked.where((F.col("feed") == "bike") | (F.col("measure") != "rating"))
     return stacked.groupBy("feed", "measure", "text").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -80,16 +87,16 @@ def measure_pattern_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unparseable_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure texts that are present (not null, empty or blank) but contain no number."""
-    texts = _measure_texts(spark, data_dir)
-    present = F.col("text").isNotNull() & (F.col("text") != "") & ~F.col("text").rlike(BLANK_PATTERN)
+    """Measure texts (neither null nor '') without a number: mileage, cc, power, and bike ratings."""
+    texts = _measure_texts(spark, data_dir, car_rating=False)
+    present = F.col("text").isNotNull() & (F.col("text") != "")
     return texts.where(present & first_number("text").isNull()).select("feed", "measure", "text", "rows")
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing rows per feed, verdict and list of missing required fields."""
     rows = flag_missing(read_feeds(spark, data_dir, list(schemas.REQUIRED_FIELDS)), schemas.REQUIRED_FIELDS)
-    return rows.groupBy("feed", STATUS_COLUMN, DETAILS_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
+    return rows.groupBy("feed", DETAILS_COLUMN, STATUS_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def clock_anomalies(spark: SparkSession, data_dir: str, max_age_days: int = 366) -> DataFrame:
@@ -177,8 +184,8 @@ def exact_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VALIDATION_SUMMARY_SQL = f"""
-SELECT feed, CASE WHEN d = '' THEN 'VALID' ELSE 'INVALID' END AS _validation_status,
-       d AS _validation_details, count(*) AS rows
+SELECT feed, d AS _validation_details, CASE WHEN d = '' THEN 'VALID' ELSE 'INVALID' END AS _validation_status,
+       count(*) AS rows
 FROM (SELECT feed, {_r.MISSING_DETAILS} AS d FROM {_r.feeds('name, type')})
 GROUP BY ALL
 """
@@ -205,8 +212,8 @@ FROM ({_MEASURE_TEXTS}) GROUP BY ALL
 UNPARSEABLE_MEASURES_SQL = f"""
 SELECT feed, measure, text, count(*) AS rows
 FROM ({_MEASURE_TEXTS})
-WHERE text IS NOT NULL AND text <> '' AND NOT regexp_full_match(text, '{_r.WHITE_SPACE_CLASS}+')
-  AND {_r.first_number('text')} IS NULL
+WHERE text IS NOT NULL AND text <> '' AND {_r.first_number('text')} IS NULL
+  AND (feed = 'bike' OR measure <> 'rating')
 GROUP BY ALL
 """
 

@@ -50,12 +50,12 @@ def top_power_per_type(spark: SparkSession, data_dir: str, top: int = 3) -> Data
     Spark plans ``rank() <= k`` with a group limit before the shuffle, so each
     map partition forwards at most its own top ranks per type.
     """
-    v = vehicles(spark, data_dir).where(F.col("power").isNotNull())
+    v = vehicles(spark, data_dir).where(F.col("type").isNotNull() & F.col("power").isNotNull())
     w = Window.partitionBy("feed", "type").orderBy(F.col("power").desc())
     return (
         v.withColumn("rank", F.rank().over(w))
         .where(F.col("rank") <= top)
-        .select("feed", "type", "name", "record_id", "power", "rank")
+        .select("feed", "type", "name", "power", "rank")
     )
 
 
@@ -134,7 +134,7 @@ def unknown_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         counts.join(lookup, "brand", "left")
         .where(F.col("brand_id").isNull())
-        .select("feed", "brand", fold("brand").alias("folded_brand"), "rows")
+        .select("feed", "brand", "rows")
     )
 
 
@@ -154,13 +154,16 @@ def feature_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def type_fuel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Car vehicles by body type and fuel with per-type subtotals and a grand total.
 
-    ``level`` is 0 for (type, fuel) rows, 1 for type subtotals, 3 for the total.
+    ``level`` is 'type_fuel' for (type, fuel) rows, 'type' for type subtotals
+    and 'all' for the total; null types and fuels are values of their own.
     """
     v = vehicles(spark, data_dir, extra=("fuel_type",), feeds=("car",))
+    gid = F.grouping_id()
+    level = F.when(gid == 0, F.lit("type_fuel")).when(gid == 1, F.lit("type")).otherwise(F.lit("all"))
     return (
         v.rollup("type", "fuel_type")
-        .agg(F.count(F.lit(1)).alias("vehicles"), F.grouping_id().alias("level"))
-        .select("type", "fuel_type", "level", "vehicles")
+        .agg(F.count(F.lit(1)).alias("vehicles"), level.alias("level"))
+        .select("level", "type", "fuel_type", "vehicles")
     )
 
 
@@ -247,9 +250,9 @@ FROM vehicles GROUP BY feed
 
 TOP_POWER_PER_TYPE_SQL = f"""
 WITH {_r.VEHICLES_CTE}
-SELECT feed, type, name, record_id, power, rank FROM (
+SELECT feed, type, name, power, CAST(rank AS INTEGER) AS rank FROM (
   SELECT *, rank() OVER (PARTITION BY feed, type ORDER BY power DESC) AS rank
-  FROM vehicles WHERE power IS NOT NULL) WHERE rank <= 3
+  FROM vehicles WHERE type IS NOT NULL AND power IS NOT NULL) WHERE rank <= 3
 """
 
 POWER_PERCENTILE_IN_TYPE_SQL = f"""
@@ -303,7 +306,8 @@ TYPE_FUEL_ROLLUP_SQL = f"""
 WITH {_r.VEHICLES_CTE},
 cars AS (SELECT v.*, l.fuel_type FROM vehicles v JOIN (SELECT DISTINCT record_id, fuel_type FROM car_feed) l USING (record_id)
          WHERE v.feed = 'car')
-SELECT type, fuel_type, grouping(type, fuel_type) AS level, count(*) AS vehicles
+SELECT CASE grouping(type, fuel_type) WHEN 0 THEN 'type_fuel' WHEN 1 THEN 'type' ELSE 'all' END AS level,
+       type, fuel_type, count(*) AS vehicles
 FROM cars GROUP BY ROLLUP (type, fuel_type)
 """
 
