@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tierline.functions.measures import digit_pattern, first_number
 from tierline.functions.quality import validation_details, validation_status
