@@ -79,7 +79,7 @@ def mileage_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     assembler = VectorAssembler(inputCols=num_features + cat_features, outputCol="features")
     model = GBTRegressor(
         labelCol="label", featuresCol="features", lossType="absolute",
-        maxIter=80, maxDepth=3, stepSize=0.1, subsamplingRate=0.8, maxBins=64, seed=SEED,
+        maxIter=40, maxDepth=3, stepSize=0.2, subsamplingRate=0.8, maxBins=64, seed=SEED,
     )
     fitted = Pipeline(stages=[*num_stages, *cat_stages, assembler, model]).fit(train)
     return fitted.transform(score).select(
@@ -114,7 +114,7 @@ def type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     equipment = CountVectorizer(inputCol="features_list", outputCol="equipment", binary=True, minDF=2.0)
     assembler = VectorAssembler(inputCols=num_features + cat_features + ["equipment"], outputCol="vector")
     forest = RandomForestClassifier(
-        labelCol="label", featuresCol="vector", numTrees=80, maxDepth=12, maxBins=64, seed=SEED
+        labelCol="label", featuresCol="vector", numTrees=40, maxDepth=10, maxBins=64, seed=SEED
     )
     fitted = Pipeline(stages=[label, *num_stages, *cat_stages, equipment, assembler, forest]).fit(train)
     to_text = IndexToString(inputCol="prediction", outputCol="predicted", labels=fitted.stages[0].labels)
