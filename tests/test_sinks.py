@@ -91,3 +91,17 @@ def test_step_fills_destination(spark):
         {"label": "ok"},
     )
     assert table_exists(spark, "t_sinks.step_ok") and out.count() == 2
+
+
+def test_partition_values_round_trip(spark):
+    from tierline.plans.io import decode_partition_value, encode_partition_value
+
+    # Made-up type values: empty, null, a leading percent sign, trailing space, case variants.
+    values = ["", None, "%", "%x", "SUV ", "suv", "SUV", "a/b"]
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    path = os.path.join(tempfile.mkdtemp(), "parts")
+    df.withColumn("p", encode_partition_value(F.col("t"))).write.partitionBy("p").parquet(path)
+    folders = [f for f in os.listdir(path) if f.startswith("p=")]
+    assert len(folders) == len(values)
+    back = spark.read.schema("t string, p string").parquet(path).select("t", decode_partition_value(F.col("p")).alias("d"))
+    assert all((r.t == r.d) or (r.t is None and r.d is None) for r in back.collect())
