@@ -13,9 +13,11 @@ def join_small(
 ) -> DataFrame:
     """Join, broadcasting ``right`` only when it is proven to hold at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows of ``right``.  Beyond the
-    bound the join is left to the planner (sort-merge, or a broadcast chosen
-    by adaptive execution from runtime statistics).
+    The check reads at most ``max_rows + 1`` rows of ``right``, so it suits
+    stored reference tables.  For a side derived by an aggregation, join
+    plainly instead: adaptive execution measures the side at runtime and
+    broadcasts it when small, without computing it twice.  Beyond the bound
+    the join is left to the planner.
     """
     small = right.limit(max_rows + 1).count() <= max_rows
     return left.join(F.broadcast(right) if small else right, list(on), how)

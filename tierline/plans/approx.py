@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tierline.functions.measures import first_number
 from tierline.functions.time import utc_date
-from tierline.operators.joins import join_small
 from tierline.sources.feeds import read_feeds
 
 # DataSketches HLL with 2^14 buckets: about 0.8% relative standard error, so a 5%
@@ -60,8 +59,9 @@ def approx_heavy_hitter_names(spark: SparkSession, data_dir: str, share: float =
     rows = read_feeds(spark, data_dir, ["name"])
     totals = rows.groupBy("feed").agg(F.count(F.lit(1)).alias("_total"))
     per_name = rows.where(F.col("name").isNotNull()).groupBy("feed", "name").agg(F.count(F.lit(1)).alias("est_rows"))
+    # One total per feed: adaptive execution broadcasts it from its measured size.
     return (
-        join_small(per_name, totals, ["feed"], max_rows=1000)
+        per_name.join(totals, ["feed"])
         .where(F.col("est_rows") >= F.col("_total") * F.lit(share))
         .select("feed", "name", "est_rows")
     )

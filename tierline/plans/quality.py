@@ -149,7 +149,6 @@ def exact_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     equality is then confirmed exactly and null-safely by comparing the
     smallest and largest whole row, over just those records' rows.
     """
-    from tierline.operators.joins import join_small
     from tierline.sources.feeds import read_feed
 
     parts = []
@@ -163,8 +162,9 @@ def exact_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         same_hash = per_record.where(F.col("_hmin") == F.col("_hmax")).select("record_id")
         row = F.struct(*df.columns)
+        # Derived and usually small: adaptive execution broadcasts it from its measured size.
         confirmed = (
-            join_small(df, same_hash, ["record_id"], "left_semi", max_rows=1_000_000)
+            df.join(same_hash, ["record_id"], "left_semi")
             .groupBy("record_id")
             .agg(F.min(row).eqNullSafe(F.max(row)).alias("_equal"))
         )

@@ -95,9 +95,10 @@ def spec_outliers(spark: SparkSession, data_dir: str, fence: float = 3.0) -> Dat
     )
     p = F.col("power").cast("double")
     iqr = F.col("q3") - F.col("q1")
-    # One quartile row per feed and type: broadcast behind a row-count check.
+    # One quartile row per feed and type; adaptive execution broadcasts it from its measured size
+    # (an explicit count would compute the quartiles twice).
     return (
-        join_small(v, quartiles, ["feed", "type"], max_rows=100_000)
+        v.join(quartiles, ["feed", "type"])
         .where((p < F.col("q1") - fence * iqr) | (p > F.col("q3") + fence * iqr))
         .select("feed", "name", "type", "power", "q1", "q3")
     )
