@@ -150,6 +150,15 @@ def create_empty_table(spark: SparkSession, name: str, schema, options: dict[str
     replace_table(spark.createDataFrame([], schema), name, options=options)
 
 
+def bucket_spec(spark: SparkSession, name: str) -> tuple[int, list[str]] | None:
+    """(number of buckets, bucket columns) of a session-catalog table, or None when not bucketed."""
+    info = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(name)}").collect()}
+    if not info.get("Num Buckets"):
+        return None
+    columns = [c.strip().strip("`") for c in info["Bucket Columns"].strip("[]").split(",")]
+    return int(info["Num Buckets"]), columns
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     """Storage location of a session-catalog table."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(name)}").collect()
@@ -208,4 +217,6 @@ def merge_table(source: DataFrame, name: str, keys: Sequence[str]) -> None:
         )
         return
     target = spark.table(name)
-    replace_table(upsert(target, source, keys), name)
+    # A target stored bucketed on the keys is joined without shuffling it; the
+    # merged version keeps the same buckets for the next merge.
+    replace_table(upsert(target, source, keys), name, bucket_by=bucket_spec(spark, name))
