@@ -28,3 +28,20 @@ def test_kmeans_segments_every_complete_vehicle(spark, sf001):
     out = models.kmeans_spec_clusters(spark, sf001)
     assert out.where(F.col("segment").isNull()).count() == 0
     assert out.select("segment").distinct().count() <= 6
+
+
+def test_kmeans_assigns_nearest_centroid(spark, sf001):
+    out = models.kmeans_spec_clusters(spark, sf001).cache()
+    centers = {
+        r.segment: (r.c, r.p, r.m)
+        for r in out.groupBy("segment").agg(
+            F.avg("cc_z").alias("c"), F.avg("power_z").alias("p"), F.avg("mileage_z").alias("m")
+        ).collect()
+    }
+    rows = out.select("segment", "cc_z", "power_z", "mileage_z").collect()
+
+    def nearest(r):
+        return min(centers, key=lambda s: sum((a - b) ** 2 for a, b in zip((r.cc_z, r.power_z, r.mileage_z), centers[s])))
+
+    agree = sum(1 for r in rows if nearest(r) == r.segment)
+    assert agree >= 0.99 * len(rows)
