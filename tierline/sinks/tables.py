@@ -132,7 +132,9 @@ def replace_table(
         spark.sql(f"DROP TABLE IF EXISTS {_quoted(staging)}")
         raise
     if properties:
-        assignments = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+        assignments = ", ".join(
+            "'{}' = '{}'".format(k.replace("'", "\\'"), str(v).replace("'", "\\'")) for k, v in properties.items()
+        )
         spark.sql(f"ALTER TABLE {_quoted(staging)} SET TBLPROPERTIES ({assignments})")
     if table_exists(spark, name):
         retired = f"{namespace}.{table}__retired_{token}"
