@@ -101,3 +101,14 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(utc_date("ts")).first()[0] == dt.date(2024, 1, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_price_usd(spark):
+    from tierline.functions.measures import price_usd
+
+    cases = [("USD 23,450", 23450.0), ("$21.9k", 21900.0), ("6400", 6400.0), ("USD 860", 860.0), (" $4.3K ", 4300.0),
+             ("Price on request", None), ("", None), (None, None), ("USD", None), ("EUR 5,000", None)]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "i int, t string")
+    got = dict(df.select("i", price_usd("t")).collect())
+    for i, (text, expected) in enumerate(cases):
+        assert got[i] == (pytest.approx(expected) if expected is not None else None), text

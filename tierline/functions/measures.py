@@ -38,3 +38,19 @@ def first_number(c: str | Column) -> Column:
 def digit_pattern(c: str | Column) -> Column:
     """The shape of a text: every maximal run of ASCII digits replaced by ``#``."""
     return F.regexp_replace(_col(c), DIGIT_RUN_PATTERN, "#")
+
+
+# A listed price: optional "USD" or "$", digits with optional thousands commas
+# and decimals, optional "k" for thousands; anything else has no price.
+PRICE_PATTERN = r"^(?:USD\s*|\$)?([0-9][0-9,]*(?:[.][0-9]+)?)\s*([kK]?)$"
+
+
+def price_usd(c: str | Column) -> Column:
+    """A price text in US dollars as double: 'USD 23,450' -> 23450, '$21.9k' -> 21900, '6400' -> 6400.
+
+    Texts of any other shape ('Price on request', '', null) give null.
+    """
+    text = F.trim(_col(c))
+    amount = F.regexp_replace(F.regexp_extract(text, PRICE_PATTERN, 1), ",", "").try_cast("double")
+    thousands = F.regexp_extract(text, PRICE_PATTERN, 2) != F.lit("")
+    return F.when(thousands, amount * 1000).otherwise(amount)

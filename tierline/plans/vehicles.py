@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierline.functions.measures import first_number
+from tierline.functions.measures import PRICE_PATTERN, first_number, price_usd
 from tierline.functions.text import fold
 from tierline.operators.joins import join_small
 from tierline.plans.common import vehicles
@@ -168,6 +168,21 @@ def type_fuel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed prices per feed and body type: vehicles, priced vehicles, median and average price in USD.
+
+    The price is the latest record's price text parsed by :func:`price_usd`;
+    the median is exact (linear interpolation), computed from value counts.
+    """
+    v = vehicles(spark, data_dir, extra=("price",)).withColumn("price_usd", price_usd("price"))
+    return v.groupBy("feed", "type").agg(
+        F.count(F.lit(1)).alias("vehicles"),
+        F.count("price_usd").alias("priced"),
+        F.percentile("price_usd", F.lit(0.5)).alias("median_price"),
+        F.avg("price_usd").alias("avg_price"),
+    )
+
+
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bike records (each record_id once) per half-point rating bucket; no number is the null bucket."""
     bikes = read_feed(spark, data_dir, "bike").select("record_id", "rating")
@@ -312,7 +327,22 @@ SELECT CASE grouping(type, fuel_type) WHEN 0 THEN 'type_fuel' WHEN 1 THEN 'type'
 FROM cars GROUP BY ROLLUP (type, fuel_type)
 """
 
+PRICE_BY_TYPE_SQL = f"""
+WITH {_r.VEHICLES_CTE},
+p AS (SELECT v.feed, v.type, l.price FROM vehicles v
+      JOIN (SELECT DISTINCT 'car' AS feed, record_id, price FROM car_feed
+            UNION SELECT DISTINCT 'bike', record_id, price FROM bike_feed) l USING (feed, record_id)),
+q AS (SELECT feed, type,
+             regexp_extract(trim(price), '{PRICE_PATTERN}', 1) AS amount,
+             regexp_extract(trim(price), '{PRICE_PATTERN}', 2) AS k FROM p),
+r AS (SELECT feed, type, TRY_CAST(replace(amount, ',', '') AS DOUBLE) * CASE WHEN k <> '' THEN 1000 ELSE 1 END AS price_usd FROM q)
+SELECT feed, type, count(*) AS vehicles, count(price_usd) AS priced,
+       quantile_cont(price_usd, 0.5) AS median_price, avg(price_usd) AS avg_price
+FROM r GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
+    "price_by_type": PRICE_BY_TYPE_SQL,
     "latest_record_per_name": LATEST_RECORD_PER_NAME_SQL,
     "specs_by_type": SPECS_BY_TYPE_SQL,
     "spec_completeness": SPEC_COMPLETENESS_SQL,
