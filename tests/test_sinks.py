@@ -105,3 +105,15 @@ def test_partition_values_round_trip(spark):
     assert len(folders) == len(values)
     back = spark.read.schema("t string, p string").parquet(path).select("t", decode_partition_value(F.col("p")).alias("d"))
     assert all((r.t == r.d) or (r.t is None and r.d is None) for r in back.collect())
+
+
+def test_any_format_round_trip_xml_and_text(spark):
+    from tierline.sources.files import read_files
+
+    df = spark.createDataFrame([(1, 'a, "b"'), (2, None), (3, "")], "k int, v string")
+    base = tempfile.mkdtemp()
+    write_files(df, os.path.join(base, "x"), format="xml", options={"rowTag": "vehicle"})
+    back = read_files(spark, os.path.join(base, "x"), format="xml", options={"rowTag": "vehicle"}, schema=df.schema)
+    assert sorted((r.k, r.v) for r in back.collect() if r.k != 3) == [(1, 'a, "b"'), (2, None)]
+    write_files(df.select("v").where("v IS NOT NULL"), os.path.join(base, "t"), format="text")
+    assert sorted(r[0] for r in read_files(spark, os.path.join(base, "t"), format="text").collect()) == ["", 'a, "b"']
