@@ -117,3 +117,13 @@ def test_any_format_round_trip_xml_and_text(spark):
     assert sorted((r.k, r.v) for r in back.collect() if r.k != 3) == [(1, 'a, "b"'), (2, None)]
     write_files(df.select("v").where("v IS NOT NULL"), os.path.join(base, "t"), format="text")
     assert sorted(r[0] for r in read_files(spark, os.path.join(base, "t"), format="text").collect()) == ["", 'a, "b"']
+
+
+def test_merge_keeps_buckets(spark):
+    from tierline.sinks.tables import bucket_spec
+
+    name = "t_sinks.bucketed"
+    replace_table(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), name, bucket_by=(4, ["k"]))
+    merge_table(spark.createDataFrame([(2, "x"), (5, "y")], "k int, v string"), name, ["k"])
+    assert bucket_spec(spark, name) == (4, ["k"])
+    assert sorted(tuple(r) for r in spark.table(name).collect()) == [(1, "a"), (2, "x"), (5, "y")]
