@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm.blocks import component_labels, with_units
+from tierline.llm.blocks import component_labels, linked_in_unit, spread_to_rows, with_units
 from tierline.llm.text import mix, word_batches
 from tierline.workspace import new_dir
 
@@ -117,44 +117,6 @@ def shared_counts(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -
     return shared
 
 
-def linked_in_unit(members: pd.DataFrame, links: callable) -> pd.DataFrame:
-    """Links of each row with the rest of its group, and a row it is tied to (``same`` and ``peer``).
-
-    ``links(group, left, right)`` says which rows of ``left`` link with which of ``right``.
-    One peer a row is enough to keep everything together that links hold together.
-    """
-    out = []
-    for _, group in members.groupby("group", sort=False):
-        group = group.reset_index(drop=True)
-        within = group["block_a"].iloc[0] == group["block_b"].iloc[0]
-        first = (group["block"] == group["block_a"]).to_numpy()
-        left = np.flatnonzero(first)
-        right = left if within else np.flatnonzero(~first)
-        if len(left) == 0 or len(right) == 0 or len(group) < 2:
-            continue
-        linked = links(group, left, right)
-        if within:
-            np.fill_diagonal(linked, False)
-        copies = group["copies"].to_numpy()
-        count = np.zeros(len(group), np.int64)
-        count[left] += linked @ copies[right]
-        if not within:
-            count[right] += linked.T @ copies[left]
-        label = np.arange(len(group))
-        while True:  # the smallest label in reach, by steps over the links
-            before = label.copy()
-            far = len(group)
-            label[left] = np.minimum(label[left], np.where(linked, label[right], far).min(axis=1))
-            label[right] = np.minimum(label[right], np.where(linked, label[left][:, None], far).min(axis=0))
-            label = label[label]
-            if (label == before).all():
-                break
-        some = count > 0
-        same = group["same"].to_numpy()
-        out.append(pd.DataFrame({"same": same[some], "links": count[some], "peer": same[label[some]]}))
-    return pd.concat(out) if out else pd.DataFrame({"same": [], "links": [], "peer": []})
-
-
 def ngram_links(
     docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, threshold: float = 0.8, recall: float = 0.999
 ) -> DataFrame:
@@ -221,24 +183,6 @@ def ngram_links(
     return spread_to_rows(described.select("key", "same"), found).withColumnRenamed("key", key)
 
 
-def spread_to_rows(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """From links between classes (same, links, peer) to ``n_links`` and ``component_id`` of every row (key, same)."""
-    components = component_labels(found, "same", "peer").withColumnsRenamed({"node": "same", "component": "top"})
-    links = found.groupBy("same").agg(F.sum("links").alias("links"))
-    classes = (
-        rows.groupBy("same")
-        .agg(F.min("key").alias("low"), F.count("*").alias("copies"))
-        .join(links, "same", "left")
-        .join(components, "same", "left")
-        .withColumn("top", F.coalesce("top", "same"))
-    )
-    lowest = classes.groupBy("top").agg(F.min("low").alias("component_id"))
-    classes = classes.join(lowest, "top").select(
-        "same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
-    )
-    return rows.join(classes, "same").select("key", "n_links", "component_id")
-
-
 def near_equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of documents that share at least 0.8 of their five-word sequences.
 
