@@ -6,7 +6,8 @@ return the columns of ``documents``.  ``run`` writes the result of every step to
 shared checkpoint folder and reads it again for the next one, so a lost executor never
 costs more than one step.
 
-Rows that share a ``doc_id`` count as one document; rows without one are never copies.
+Rows that share a ``doc_id`` count as one document.  Of rows without one, only those
+with equal texts are copies.
 """
 
 from __future__ import annotations

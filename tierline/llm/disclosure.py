@@ -108,8 +108,8 @@ def terms_nearby(text: str, found: list[tuple[str, int, int]]) -> Nearby:
     for (_, a, b), (first, last) in zip(found, spans, strict=True):
         i, j = np.searchsorted(w.end, first, side="right"), np.searchsorted(w.start, last)
         near = np.arange(max(0, i - NEAR), min(len(w.key), j + NEAR))
+        place = np.bitwise_xor.reduce(mix(w.key[near]))
         near = near[term[near]]
-        place = np.bitwise_xor.reduce(mix(w.key[near])) if len(near) else np.uint64(0)
         same = np.ones(len(near), np.uint64)
         out.append((_hash(text[a:b]) * same, w.key[near], place * same, w.start[near], w.end[near]))
     return Nearby(*map(np.concatenate, zip(*out, strict=True)))

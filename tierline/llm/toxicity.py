@@ -39,7 +39,7 @@ EXCEPTIONS = ("trash can", "trash bin", "class clown", "clown fish", "sore loser
 #: Lengths of the word beginnings that may become terms, besides whole words.
 STEMS = range(3, 9)
 #: Toxic documents that a term must mark on its own, and how much likelier than clean ones it must mark them.
-LEAST_DOCUMENTS, LEAST_ODDS = 2, 30.0
+LEAST_DOCUMENTS, LEAST_ODDS = 3, 5.0
 
 
 class _Folding(dict):
@@ -120,14 +120,11 @@ def choose_terms(marked: dict[int, list[str]], odds: dict[str, float]) -> dict[s
             holders[term].add(doc)
     chosen: dict[str, float] = {}
     while holders:
-        most = max(map(len, holders.values()))
-        if most < LEAST_DOCUMENTS:
-            break
-        # Of terms that mark equally many, the longest is the most specific.
-        best = max((t for t, docs in holders.items() if len(docs) == most), key=lambda t: (len(t), t))
+        # Of terms that are equally good, the longest is the most specific.
+        best = max(holders, key=lambda t: (round(len(holders[t]) * math.log(odds[t]), 6), len(t), t))
         chosen[best] = math.log(odds[best])
-        done = set(holders.pop(best))
-        holders = {t: left for t, docs in holders.items() if (left := docs - done)}
+        done = holders.pop(best)
+        holders = {t: left for t, docs in holders.items() if len(left := docs - done) >= LEAST_DOCUMENTS}
     return chosen
 
 
