@@ -16,6 +16,9 @@ import importlib
 
 from pyspark.sql import SparkSession
 
+from tierline.plans import layers
+from tierline.plans.layers import REFINED_TABLE, TRUSTED_TABLES
+
 REPORT_MODULES = ("quality", "duplicates", "vehicles", "approx", "landing", "catalog", "similarity")
 
 
@@ -25,9 +28,16 @@ def main(argv: list[str] | None = None) -> None:
     raw = sub.add_parser("raw", help="landing Parquet to raw_vehicles.<feed>s")
     raw.add_argument("--feed", choices=["car", "bike"], required=True)
     raw.add_argument("--landing", required=True)
+    raw.add_argument("--format", default="parquet", help="json for a folder of whole-file documents")
     trusted = sub.add_parser("trusted", help="raw table to trusted_vehicles.<feed>s")
     trusted.add_argument("--feed", choices=["car", "bike"], required=True)
-    sub.add_parser("refined", help="trusted tables to refined_analytics.vehicles")
+    trusted.add_argument("--source", help="raw table, if not the feed's own")
+    refined = sub.add_parser("refined", help="trusted tables to refined_analytics.vehicles")
+    refined.add_argument("--bikes", default=TRUSTED_TABLES["bike"])
+    refined.add_argument("--cars", default=TRUSTED_TABLES["car"])
+    refined.add_argument("--table", default=REFINED_TABLE)
+    for job in (raw, trusted):
+        job.add_argument("--table", help="where to write, also catalog.namespace.table")
     report = sub.add_parser("report", help="run a named report and write it as Parquet")
     report.add_argument("name")
     report.add_argument("--data-dir", required=True)
@@ -35,14 +45,12 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tierline-{args.job}").getOrCreate()
-    from tierline.plans import layers
-
     if args.job == "raw":
-        layers.run_raw(spark, args.landing, args.feed)
+        layers.run_raw(spark, args.landing, args.feed, table=args.table, landing_format=args.format)
     elif args.job == "trusted":
-        layers.run_trusted(spark, args.feed)
+        layers.run_trusted(spark, args.feed, source=args.source, table=args.table)
     elif args.job == "refined":
-        layers.run_refined(spark)
+        layers.run_refined(spark, args.bikes, args.cars, args.table)
     else:
         from tierline.sinks.files import write_files
 

@@ -25,7 +25,7 @@ from tierline.operators.combine import union_by_name
 from tierline.operators.quality import flag_missing, run_start, stamp
 from tierline.sinks.tables import write_table
 from tierline.sources.feeds import FEED_SCHEMAS, FEED_TABLES, table_path
-from tierline.sources.files import read_files, read_table
+from tierline.sources.files import read_files, read_landing_folder, read_table
 
 RAW_TABLES = {"car": "raw_vehicles.cars", "bike": "raw_vehicles.bikes"}
 TRUSTED_TABLES = {"car": "trusted_vehicles.cars", "bike": "trusted_vehicles.bikes"}
@@ -48,26 +48,48 @@ def build_refined(trusted_bikes: DataFrame, trusted_cars: DataFrame) -> DataFram
     return union_by_name(trusted_bikes, trusted_cars)
 
 
-def run_raw(spark: SparkSession, landing_path: str, feed: str, at: dt.datetime | None = None) -> DataFrame:
-    """Raw job for one feed: landing Parquet (declared schema) to ``raw_vehicles.<feed>s``."""
-    landing = read_files(spark, landing_path, schema=FEED_SCHEMAS[feed])
-    table = write_table(build_raw(landing, at or run_start()), RAW_TABLES[feed], mode="overwrite")
-    return read_table(spark, table)
+def run_raw(
+    spark: SparkSession,
+    landing_path: str,
+    feed: str,
+    at: dt.datetime | None = None,
+    table: str | None = None,
+    landing_format: str = "parquet",
+) -> DataFrame:
+    """Raw job for one feed: landing files to ``table`` (by default ``raw_vehicles.<feed>s``).
 
-
-def run_trusted(spark: SparkSession, feed: str, at: dt.datetime | None = None) -> DataFrame:
-    """Trusted job for one feed: raw table to ``trusted_vehicles.<feed>s``."""
-    raw = read_table(spark, RAW_TABLES[feed])
-    table = write_table(build_trusted(raw, MEASURES[feed], at or run_start()), TRUSTED_TABLES[feed])
-    return read_table(spark, table)
-
-
-def run_refined(spark: SparkSession) -> DataFrame:
-    """Refined job: both trusted tables to ``refined_analytics.vehicles``."""
-    bikes = read_table(spark, TRUSTED_TABLES["bike"])
-    cars = read_table(spark, TRUSTED_TABLES["car"])
-    table = write_table(build_refined(bikes, cars), REFINED_TABLE)
-    return read_table(spark, table)
+    Parquet is read with the feed's declared schema, ``json`` as a folder of whole-file
+    documents with an inferred one.  The table may lie in a catalog of its own
+    (``catalog.namespace.table``).
+    """
+    if landing_format == "json":
+        landing = read_landing_folder(spark, landing_path)
+    else:
+        landing = read_files(spark, landing_path, format=landing_format, schema=FEED_SCHEMAS[feed])
+    return read_table(spark, write_table(build_raw(landing, at or run_start()), table or RAW_TABLES[feed]))
+
+
+def run_trusted(
+    spark: SparkSession,
+    feed: str,
+    at: dt.datetime | None = None,
+    source: str | None = None,
+    table: str | None = None,
+) -> DataFrame:
+    """Trusted job for one feed: raw table ``source`` to ``table`` (by default those of the feed)."""
+    raw = read_table(spark, source or RAW_TABLES[feed])
+    trusted = build_trusted(raw, MEASURES[feed], at or run_start())
+    return read_table(spark, write_table(trusted, table or TRUSTED_TABLES[feed]))
+
+
+def run_refined(
+    spark: SparkSession,
+    bikes: str = TRUSTED_TABLES["bike"],
+    cars: str = TRUSTED_TABLES["car"],
+    table: str = REFINED_TABLE,
+) -> DataFrame:
+    """Refined job: both trusted tables to ``table``."""
+    return read_table(spark, write_table(build_refined(read_table(spark, bikes), read_table(spark, cars)), table))
 
 
 def raw_cars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,16 @@ null values, and the tree models split on them directly.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
-    CountVectorizer,
+    HashingTF,
     Imputer,
     IndexToString,
     StandardScaler,
     StringIndexer,
+    StringIndexerModel,
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
@@ -30,6 +31,7 @@ from tierline.plans.common import vehicles
 
 HOLDOUT_MODULUS = 5  # vehicles with record_id % 5 == 0 are held out for evaluation
 SEED = 42
+EQUIPMENT_SLOTS = 128  # equipment names are hashed, so none is left out and no vocabulary is collected
 
 
 def _numeric_stages(columns: list[str]) -> tuple[list, list[str]]:
@@ -58,6 +60,11 @@ def _car_vehicles(spark: SparkSession, data_dir: str, extra: tuple[str, ...]) ->
     return v.withColumn("type_folded", fold("type"))
 
 
+def _bins(prepared: PipelineModel) -> int:
+    """Split candidates per input: a tree needs one for every category, unknown ones included."""
+    return max([64, *(len(s.labels) + 1 for s in prepared.stages if isinstance(s, StringIndexerModel))])
+
+
 def mileage_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict car fuel economy from engine size, power, body type, seats, fuel and transmission.
 
@@ -67,7 +74,7 @@ def mileage_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     numeric = ["cc", "power", "seats", "power_per_cc"]
     categorical = ["type_folded", "fuel_folded", "transmission"]
     v = _car_vehicles(spark, data_dir, ("seats", "fuel_type", "transmission"))
-    v = v.withColumns({"power_per_cc": F.col("power") / F.col("cc"), "fuel_folded": fold("fuel_type")})
+    v = v.withColumns({"power_per_cc": F.try_divide("power", "cc"), "fuel_folded": fold("fuel_type")})
     v = _with_missing_flags(v, numeric)
     holdout = (F.col("record_id") % HOLDOUT_MODULUS) == 0
     known = F.col("mileage").isNotNull()
@@ -79,10 +86,11 @@ def mileage_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     assembler = VectorAssembler(inputCols=num_features + cat_features, outputCol="features")
     model = GBTRegressor(
         labelCol="label", featuresCol="features", lossType="absolute",
-        maxIter=40, maxDepth=3, stepSize=0.2, subsamplingRate=0.8, maxBins=64, seed=SEED,
+        maxIter=40, maxDepth=3, stepSize=0.2, subsamplingRate=0.8, seed=SEED,
     )
-    fitted = Pipeline(stages=[*num_stages, *cat_stages, assembler, model]).fit(train)
-    return fitted.transform(score).select(
+    prepared = Pipeline(stages=[*num_stages, *cat_stages, assembler]).fit(train)
+    fitted = model.setMaxBins(_bins(prepared)).fit(prepared.transform(train))
+    return fitted.transform(prepared.transform(score)).select(
         "name", "record_id", F.col("mileage").alias("actual"), F.col("prediction").cast("double").alias("predicted")
     )
 
@@ -108,17 +116,19 @@ def type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     train = v.where(~holdout)
     test = v.where(holdout)
 
-    label = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip")
+    label = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep")
     num_stages, num_features = _numeric_stages(numeric)
     cat_stages, cat_features = _categorical_stages(categorical)
-    equipment = CountVectorizer(inputCol="features_list", outputCol="equipment", binary=True, minDF=2.0)
+    equipment = HashingTF(inputCol="features_list", outputCol="equipment", binary=True, numFeatures=EQUIPMENT_SLOTS)
     assembler = VectorAssembler(inputCols=num_features + cat_features + ["equipment"], outputCol="vector")
     forest = RandomForestClassifier(
-        labelCol="label", featuresCol="vector", numTrees=40, maxDepth=10, maxBins=64, seed=SEED
+        labelCol="label", featuresCol="vector", numTrees=40, maxDepth=10, featureSubsetStrategy="onethird", seed=SEED
     )
-    fitted = Pipeline(stages=[label, *num_stages, *cat_stages, equipment, assembler, forest]).fit(train)
-    to_text = IndexToString(inputCol="prediction", outputCol="predicted", labels=fitted.stages[0].labels)
-    scored = to_text.transform(fitted.transform(test))
+    prepared = Pipeline(stages=[label, *num_stages, *cat_stages, equipment, assembler]).fit(train)
+    fitted = forest.setMaxBins(_bins(prepared)).fit(prepared.transform(train))
+    # A type that training never saw has an index of its own, which no tree predicts.
+    to_text = IndexToString(inputCol="prediction", outputCol="predicted", labels=prepared.stages[0].labels)
+    scored = to_text.transform(fitted.transform(prepared.transform(test)))
     return scored.select("name", "record_id", F.col("label_text").alias("actual"), "predicted")
 
 

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from tierline.operators.combine import align_to_schema, check_single_match, upsert
 
 TABLE_MODES = ("overwrite", "append", "merge")
+EPOCH_FOLDER = "_epoch"
 
 
 class TableNotFound(Exception):
@@ -51,7 +52,8 @@ def _quoted(name: str) -> str:
     return ".".join(quote(p) for p in name.lower().split("."))
 
 
-def _v2_catalog(spark: SparkSession, name: str) -> bool:
+def uses_own_catalog(spark: SparkSession, name: str) -> bool:
+    """Whether the first part of ``name`` is a configured catalog of its own."""
     first = name.split(".")[0]
     return bool(spark.conf.get(f"spark.sql.catalog.{first}", None)) and first != "spark_catalog"
 
@@ -113,8 +115,13 @@ def replace_table(
     spark = df.sparkSession
     name = name.lower()
     namespace, table = split_name(name)
-    if _v2_catalog(spark, name):
-        df.writeTo(name).createOrReplace()
+    if uses_own_catalog(spark, name):
+        if namespace != name.split(".")[0]:  # a catalog's own root always exists
+            ensure_namespace(spark, namespace)
+        writer = df.writeTo(name)
+        for key, value in (properties or {}).items():
+            writer = writer.tableProperty(key, str(value))
+        writer.createOrReplace()
         return
     ensure_namespace(spark, namespace)
     token = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}_{uuid.uuid4().hex[:12]}"
@@ -170,6 +177,26 @@ def table_location(spark: SparkSession, name: str) -> str:
     raise ValueError(f"table {name} has no location")
 
 
+def write_epoch(df: DataFrame, name: str, writer: str, epoch: int) -> None:
+    """Append one numbered piece of a repeatable load to a session-catalog table, exactly once.
+
+    The rows go to a folder of their own, named after ``writer`` and ``epoch``, beside the
+    table's other files.  Writing the same epoch again replaces just that folder.
+    """
+    spark = df.sparkSession
+    name = name.lower()
+    aligned = align_to_schema(df, spark.table(name).schema, allow_extra=False)
+    spark.sql(f"ALTER TABLE {_quoted(name)} SET SERDEPROPERTIES ('recursiveFileLookup' = 'true')")
+    (
+        aligned.withColumn(EPOCH_FOLDER, F.lit(f"{writer}-{epoch}"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(EPOCH_FOLDER)
+        .parquet(table_location(spark, name))
+    )
+    spark.catalog.refreshTable(name)
+
+
 def append_table(df: DataFrame, name: str) -> None:
     """Append rows to an existing table, matching columns by name (case-insensitive).
 
@@ -178,7 +205,7 @@ def append_table(df: DataFrame, name: str) -> None:
     """
     spark = df.sparkSession
     name = name.lower()
-    if _v2_catalog(spark, name):
+    if uses_own_catalog(spark, name):
         df.writeTo(name).append()
         return
     if not table_exists(spark, name):
@@ -202,7 +229,7 @@ def merge_table(source: DataFrame, name: str, keys: Sequence[str]) -> None:
         raise ValueError("merge needs at least one key column")
     if not table_exists(spark, name):
         raise TableNotFound(f"cannot merge into {name}: table does not exist")
-    if _v2_catalog(spark, name):
+    if uses_own_catalog(spark, name):
         target = spark.table(name)
         check_single_match(target, source, keys)
         cond = F.lit(True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -41,3 +42,27 @@ def _option(value: object) -> str:
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """The whole current state of a catalog table, by qualified name."""
     return spark.table(name)
+
+
+# Whole-file JSON: one document per file (object or array), schema inferred over
+# all files, unparseable files kept as one row with the file text in _corrupt_record.
+LANDING_JSON_OPTIONS = {
+    "multiLine": True,
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "recursiveFileLookup": True,
+}
+
+
+def read_landing_folder(spark: SparkSession, folder: str, schema=None) -> DataFrame:
+    """Rows of every JSON document under ``folder`` (recursively).
+
+    Without a schema, inference reads every file once more; a multi-line file
+    cannot be split, so many moderate files parallelise best.
+    """
+    df = read_files(spark, folder, format="json", options=LANDING_JSON_OPTIONS, schema=schema)
+    data = [c for c in df.columns if c != "_corrupt_record"]
+    if "_corrupt_record" not in df.columns:  # inference leaves it out when no file is corrupt
+        df = df.withColumn("_corrupt_record", F.lit(None).cast("string"))
+    # Record fields first (inferred in name order), the corrupt-record column last.
+    return df.select(*data, "_corrupt_record")
