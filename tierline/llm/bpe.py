@@ -30,7 +30,7 @@ WORD_END = "</w>"
 #: Unicode's White_Space characters, as a character class.
 SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: Word encodings kept by a worker between pieces of its input.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 
 
 def _class_of(*initials: str) -> str:
@@ -83,9 +83,6 @@ class PrefixTreeEncoder:
         Follows the part of each token that touches the other one, from single letters
         upwards in the order of the merges, and looks for an earlier merge across.
         """
-        known = self._apart.get((left, right))
-        if known is not None:
-            return known
         never = len(self._rank)
         ends, starts = [(never, left)], [(never, right)]
         while left in self._made:
@@ -113,10 +110,25 @@ class PrefixTreeEncoder:
         """Token ids of each distinct word (as the splitting pattern gives them)."""
         spelled = sorted((w.encode("utf-8", "surrogatepass").decode("latin-1").translate(self._letters), w) for w in words)
         found: dict[str, list[int]] = {}
-        inner, final, longest, apart = self._inner, self._final, self._longest, self._stay_apart
+        inner, longest, known, stay_apart = self._inner, self._longest, self._apart, self._stay_apart
         last = [-1]  # the state of each prefix of the current word: its last token
         sizes = [0]  # and that token's length
         before = ""
+
+        def last_token(word: str, end: int, tokens: dict[str, int]) -> tuple[int, int]:
+            # Just one token fits, so the order only matters for speed: most letters prolong the token before them.
+            likely = sizes[end - 1] + 1
+            for size in (likely, *range(1, min(end, longest) + 1)):
+                token = tokens.get(word[end - size : end])
+                if token is not None:
+                    if size == end:
+                        return token, size
+                    pair = last[end - size], token
+                    apart = known.get(pair)
+                    if apart or (apart is None and stay_apart(*pair)):
+                        return token, size
+            raise ValueError(f"the vocabulary lacks a letter of {word!r}")
+
         for word, original in spelled:
             n = len(word)
             shared = 0
@@ -126,16 +138,10 @@ class PrefixTreeEncoder:
                 shared += 1
             del last[shared + 1 :], sizes[shared + 1 :]
             for end in range(len(last), n):
-                for size in range(min(end, longest), 0, -1):
-                    token = inner.get(word[end - size : end])
-                    if token is not None and (size == end or apart(last[end - size], token)):
-                        last.append(token)
-                        sizes.append(size)
-                        break
-            for size in range(min(n, longest), 0, -1):
-                token = final.get(word[n - size :])
-                if token is not None and (size == n or apart(last[n - size], token)):
-                    break
+                token, size = last_token(word, end, inner)
+                last.append(token)
+                sizes.append(size)
+            token, size = last_token(word, n, self._final)
             ids, end = [token], n - size
             while end:
                 ids.append(last[end])
