@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tierline.llm import vector_join
-from tierline.llm.vector_join import cell_plan, collision_rule, vector_links
+from tierline.llm.vector_join import cell_plan, collision_rule, count_collisions, vector_links
 
 VECTORS = "vec_id long, embedding array<float>, label int"
 
@@ -38,14 +38,30 @@ def brute_force(rows):
     return {i: (len(links[i]), low[i]) for i in links}
 
 
-@pytest.mark.parametrize("block", [2000, 20])
-def test_links_equal_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "plan"), [(2000, (0, 1)), (20, (0, 1)), (20, (2, 14))])
+def test_links_equal_brute_force(spark, monkeypatch, block, plan):
     monkeypatch.setattr(vector_join, "BLOCK_VECTORS", block)
+    monkeypatch.setattr(vector_join, "cell_plan", lambda largest, recall: plan)
     rows = vectors()
     found = vector_links(spark.createDataFrame(rows, VECTORS))
     assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == brute_force(rows)
 
 
+@pytest.mark.parametrize("members", [1, 70, 70_000])
+def test_collisions_are_members_in_the_window(members):
+    draw = np.random.default_rng(5)
+    left, right = draw.normal(size=(40, 6)).round(1), draw.normal(size=(members, 6)).round(1)
+    counts = sum(abs(a[:, None] - b) <= 0.75 for a, b in zip(left.T, right.T, strict=True))
+    assert (count_collisions(left, right, 0.75) == counts).all()
+
+
+def test_cells_reach_far_fewer_vectors_in_large_labels():
+    for largest in (5_000, 10**6, 10**9):
+        depth, tables = cell_plan(largest, 0.9999)
+        assert tables * largest / 2.2**depth <= largest
+    assert tables * 10**9 / 2.2**depth < 10**6
+
+
 def test_no_vectors(spark):
     assert vector_links(spark.createDataFrame([], VECTORS)).count() == 0
 

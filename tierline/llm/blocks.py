@@ -107,6 +107,10 @@ def linked_in_unit(members: pd.DataFrame, links: Callable[[pd.DataFrame, np.ndar
         linked = links(group, left, right)
         if within:
             np.fill_diagonal(linked, False)
+        some_left, some_right = linked.any(axis=1), linked.any(axis=0)
+        if not some_left.any():
+            continue
+        linked, left, right = linked[some_left][:, some_right], left[some_left], right[some_right]
         copies = group["copies"].to_numpy()
         count = np.zeros(len(group), np.int64)
         count[left] += linked @ copies[right]

@@ -46,13 +46,18 @@ def collision_rule(threshold: float, recall: float, projections: int = PROJECTIO
 
 
 def cell_plan(largest: int, recall: float) -> tuple[int, int]:
-    """Projections that make a cell, and tables of cells, for a label of ``largest`` vectors."""
-    if largest <= BLOCK_VECTORS:
-        return 0, 1
+    """Projections that make a cell, and tables of cells, for a label of ``largest`` vectors.
+
+    A vector meets the others of its cell in every table, and to carry it there costs about
+    as much as to meet a block of others.  The plan with the least of both is taken.
+    """
     # Chances that projections of a pair at the threshold, and of unrelated vectors, fall into one cell.
-    near = 1 - math.sqrt(2 / math.pi) / CELL_WIDTH
-    depth = math.ceil(math.log(largest / BLOCK_VECTORS) / math.log(2.2))
-    return depth, math.ceil(math.log(1 - recall) / math.log(1 - near**depth))
+    near, far = 1 - math.sqrt(2 / math.pi) / CELL_WIDTH, 1 / 2.2
+    plans = [(0, 1)]
+    while largest * far ** plans[-1][0] > BLOCK_VECTORS:
+        depth = plans[-1][0] + 1
+        plans.append((depth, math.ceil(math.log(1 - recall) / math.log(1 - near**depth))))
+    return min(plans, key=lambda plan: plan[1] * (BLOCK_VECTORS + largest * far ** plan[0]))
 
 
 def _directions(dims: int, count: int, seed: int) -> np.ndarray:
@@ -60,15 +65,27 @@ def _directions(dims: int, count: int, seed: int) -> np.ndarray:
 
 
 def count_collisions(left: np.ndarray, right: np.ndarray, window: float) -> np.ndarray:
-    """On how many projections (columns) each of ``right`` lies in the window around each of ``left``."""
-    counts = np.zeros((len(left), len(right)), np.uint8)
+    """On how many projections (columns) each of ``right`` lies in the window around each of ``left``.
+
+    In the sorted order of a projection a window is a run of ranks, so a member lies in it if
+    its rank, less the first one, is below the length of the run (unsigned, so lower ranks fail).
+    """
+    kind = np.uint16 if len(right) < 1 << 16 else np.uint32
+    ranks, firsts, lengths = [], [], []
     for centre, others in zip(left.T, right.T, strict=True):
         order = np.argsort(others)
-        others = others[order]
-        first = np.searchsorted(others, centre - window)
-        last = np.searchsorted(others, centre + window, side="right")
-        for row, a, b in zip(counts, first.tolist(), last.tolist(), strict=True):
-            row[order[a:b]] += 1
+        rank = np.empty(len(others), kind)
+        rank[order] = np.arange(len(others), dtype=kind)
+        first = np.searchsorted(others, centre - window, sorter=order)
+        last = np.searchsorted(others, centre + window, side="right", sorter=order)
+        ranks.append(rank)
+        firsts.append(first.astype(kind)[:, None])
+        lengths.append((last - first).astype(kind)[:, None])
+    counts = np.zeros((len(left), len(right)), np.uint8)
+    for i in range(0, len(left), 32):  # few rows at a time stay in the processor's cache
+        some = slice(i, i + 32)
+        for rank, first, length in zip(ranks, firsts, lengths, strict=True):
+            counts[some] += rank - first[some] < length[some]
     return counts
 
 
