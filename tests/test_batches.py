@@ -39,3 +39,15 @@ def test_incremental_upsert_keeps_latest_batch_per_name(spark, sf0001):
     assert out.where(F.col("name").isNotNull()).count() == latest.count()
     null_batches = feed.where(F.col("name").isNull()).select("batch_id").distinct().count()
     assert out.where(F.col("name").isNull()).count() == null_batches
+
+
+def test_later_batches_merge_into_the_existing_trusted_table(spark, sf0001):
+    feed = read_feed(spark, sf0001, "car")
+    middle = feed.agg(F.expr("percentile_disc(0.5) within group (order by batch_id)")).first()[0]
+    columns = ["name", "batch_id"]
+    at_once = _table_rows(batches.incremental_trusted_upsert(spark, sf0001), columns)
+    table = "trusted_vehicles.cars_in_two_steps"
+    batches.merge_trusted_batches(feed.where(F.col("batch_id") <= middle), table)
+    assert 0 < spark.table(table).count() < sum(at_once.values())
+    batches.merge_trusted_batches(feed.where(F.col("batch_id") > middle), table)
+    assert _table_rows(spark.table(table), columns) == at_once

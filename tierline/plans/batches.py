@@ -1,25 +1,22 @@
 """Batch-by-batch loads of the raw and trusted car tables.
 
 **Appending raw batches.**  Ingest batches are appended to ``raw_vehicles.cars``
-in ascending ``batch_id``.  A load run takes the pending batches in ascending
-order, in waves of up to ``batches_per_job`` consecutive batches, one Spark
-write job per wave, stamped with the time that write started.  Each wave lands
-in its own folder (``_wave=<first batch id>``) under the table location, and
-the table is read with recursive file lookup, so folder names never become
-columns.  The write uses dynamic partition overwrite: the wave folder is
-staged and then moved into place whole, so a batch is either absent or
-complete, and writing a wave again replaces it instead of doubling it.  The table itself is the
-record of committed batches (their ``batch_id`` values), so a run stopped at
-any point, even inside a write, is simply started again.  Waves keep the
-number of jobs small when a backlog of many small batches is loaded; for a
-daily load a wave is just that day's batch.
+in ascending ``batch_id``, each by a write job of its own and stamped with the
+time that write started.  Each batch lands in its own folder
+(``_batch=<batch id>``) under the table location, and the table is read with
+recursive file lookup, so folder names never become columns.  The write uses
+dynamic partition overwrite: the folder is staged and then moved into place
+whole, so a batch is either absent or complete, and writing it again replaces
+it instead of doubling it.  The table itself is the record of committed
+batches (their ``batch_id`` values), so a run stopped at any point, even inside
+a write, is simply started again.
 
 **Incremental trusted upsert.**  Merging batch after batch into trusted cars
 by name is last-writer-wins per name: a name ends with a row from the largest
 batch holding it, and a null name never matches, so each batch with null names
-adds one row.  That outcome is computed in one pass (dedup per batch and name,
-then the latest batch per name as a partial aggregate) and merged into the
-trusted table once, instead of rewriting the table once per batch.
+adds one row.  The outcome for all batches at hand is computed in one pass and
+merged into the trusted table once, instead of rewriting the table once per
+batch.  Batches that arrive later are merged the same way into what is there.
 """
 
 from __future__ import annotations
@@ -35,8 +32,7 @@ from tierline.plans.layers import RAW_TABLES, TRUSTED_TABLES, build_raw
 from tierline.sinks.tables import TableNotFound, create_empty_table, merge_table, table_exists, table_location
 from tierline.sources.feeds import read_feed
 
-WAVE_FOLDER = "_wave"
-BATCHES_PER_JOB = 64
+BATCH_FOLDER = "_batch"
 
 
 def raw_schema(spark: SparkSession):
@@ -55,14 +51,14 @@ def committed_batches(spark: SparkSession, table: str) -> set[int]:
     return {r[0] for r in spark.table(table).select("batch_id").distinct().collect()}
 
 
-def write_batches(landing: DataFrame, table: str, batch_ids: list[int]) -> None:
-    """One write job: the given batches, flagged and stamped, into one new wave folder of ``table``."""
-    rows = build_raw(landing.where(F.col("batch_id").isin(batch_ids)), run_start())
+def write_batch(landing: DataFrame, table: str, batch_id: int) -> None:
+    """One write job: the given batch, flagged and stamped, into its own folder of ``table``."""
+    rows = build_raw(landing.where(F.col("batch_id") == batch_id), run_start())
     (
-        rows.withColumn(WAVE_FOLDER, F.lit(min(batch_ids)))
+        rows.withColumn(BATCH_FOLDER, F.lit(batch_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(WAVE_FOLDER)
+        .partitionBy(BATCH_FOLDER)
         .parquet(table_location(landing.sparkSession, table))
     )
 
@@ -72,7 +68,6 @@ def load_raw_batches(
     landing: DataFrame,
     table: str = RAW_TABLES["car"],
     max_batches: int | None = None,
-    batches_per_job: int = BATCHES_PER_JOB,
 ) -> list[int]:
     """Append the pending batches of ``landing`` to ``table`` in ascending batch_id.
 
@@ -86,8 +81,8 @@ def load_raw_batches(
     pending = sorted({r[0] for r in landing.select("batch_id").distinct().collect()} - done)
     if max_batches is not None:
         pending = pending[:max_batches]
-    for i in range(0, len(pending), batches_per_job):
-        write_batches(landing, table, pending[i : i + batches_per_job])
+    for batch_id in pending:
+        write_batch(landing, table, batch_id)
     spark.catalog.refreshTable(table)
     return pending
 
@@ -117,21 +112,20 @@ def restart_raw_load_after_stop(spark: SparkSession, data_dir: str, stops: int =
         pending = sorted(set(batch_ids) - committed_batches(spark, table))
         if not pending:
             break
-        interrupted_write(landing, table, pending[:BATCHES_PER_JOB])
+        interrupted_write(landing, table, pending[0])
     load_raw_batches(spark, landing, table)
     return spark.table(table)
 
 
-def interrupted_write(landing: DataFrame, table: str, batch_ids: list[int]) -> None:
-    """Start writing ``batch_ids`` and stop the job midway (one row of the last batch fails)."""
-    last = batch_ids[-1]
-    victim = landing.where(F.col("batch_id") == last).agg(F.max("record_id")).first()[0]
+def interrupted_write(landing: DataFrame, table: str, batch_id: int) -> None:
+    """Start writing a batch and stop the job midway (one of its rows fails)."""
+    victim = landing.where(F.col("batch_id") == batch_id).agg(F.max("record_id")).first()[0]
     failing = landing.withColumn(
         "record_id",
         F.when(F.col("record_id") == F.lit(victim), F.raise_error(F.lit("load stopped"))).otherwise(F.col("record_id")),
     )
     try:
-        write_batches(failing, table, batch_ids)
+        write_batch(failing, table, batch_id)
     except Exception as err:
         if "load stopped" not in str(err):
             raise
@@ -139,18 +133,30 @@ def interrupted_write(landing: DataFrame, table: str, batch_ids: list[int]) -> N
         raise RuntimeError("interrupted write did not stop")
 
 
-def incremental_trusted_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trusted cars kept current by merging each ingest batch by name, in batch order."""
+def merge_trusted_batches(landing: DataFrame, table: str = TRUSTED_TABLES["car"]) -> None:
+    """Merge the ingest batches of ``landing`` by name into the trusted ``table``, as if one after another.
+
+    The table is created when missing.  ``landing`` holds batches newer than those merged
+    before: their rows replace all values of an equal name, and a null name is always inserted.
+    """
     at = run_start()
-    raw = build_raw(read_feed(spark, data_dir, "car"), at)
-    per_batch = parse_measures(raw.dropDuplicates(["batch_id", "name"]), schemas.CAR_MEASURES)
-    columns = per_batch.columns
+    raw = build_raw(landing, at)
     keyed = latest_per_key(
-        per_batch.where(F.col("name").isNotNull()), ["name"], ["batch_id"], [c for c in columns if c != "name"]
-    ).select(*columns)
-    nameless = per_batch.where(F.col("name").isNull())
-    folded = stamp(keyed.unionByName(nameless), at)
-    table = TRUSTED_TABLES["car"]
-    create_empty_table(spark, table, folded.schema)
+        raw.where(F.col("name").isNotNull()), ["name"], ["batch_id"], [c for c in raw.columns if c != "name"]
+    ).select(*raw.columns)
+    nameless = raw.where(F.col("name").isNull()).dropDuplicates(["batch_id"])
+    folded = stamp(parse_measures(keyed.unionByName(nameless), schemas.CAR_MEASURES), at)
+    spark = landing.sparkSession
+    if not table_exists(spark, table):
+        create_empty_table(spark, table, folded.schema)
     merge_table(folded, table, ["name"])
+
+
+def incremental_trusted_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trusted cars built by merging every ingest batch of the feed by name, in batch order."""
+    table = TRUSTED_TABLES["car"]
+    landing = read_feed(spark, data_dir, "car")
+    schema = parse_measures(build_raw(landing), schemas.CAR_MEASURES).schema
+    create_empty_table(spark, table, schema)
+    merge_trusted_batches(landing, table)
     return spark.table(table)
