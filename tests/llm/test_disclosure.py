@@ -54,6 +54,16 @@ def test_terms_that_always_stand_near_an_entity(spark):
     assert all(rows[s].sanitised == texts[s] for s in range(6, 300))
 
 
+def test_one_number_in_two_formats_is_one_entity(spark):
+    texts = [prose(s, 60) for s in range(300)]
+    for s, number in enumerate(["+1 (555) 010-0199", "+1 555 010 0199"]):
+        texts[s] += f" Corvello {prose(s + 800, 2)} {number}"
+    texts[2] += " Hapaxo +1 555 010 0142"
+    rows = {r.doc_id: r.sanitised for r in with_personal_data(table(spark, texts)).collect()}
+    assert "Corvello" not in rows[0] + rows[1]
+    assert "Hapaxo [PHONE]" in rows[2]
+
+
 def test_odd_rows(spark, no_docs):
     texts = [*ODD_TEXTS, "1" * 60_000, "a@b.cc", "a." * 30_000 + "@", "日本 a@b.cc 日本"]
     rows = {r.doc_id: r for r in with_personal_data(table(spark, texts)).collect()}

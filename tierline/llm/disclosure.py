@@ -4,7 +4,8 @@ Addresses and numbers are found by their form.  A text can still reveal them by
 beside them, such as a name that always stands near one phone number.  The corpus tells
 which: a term near an entity discloses as much of it as their pointwise mutual
 information, and the entity's whole information content is what it discloses at most
-(Sanchez & Batet, 2013).  Terms above a threshold are generalised to a placeholder, those
+(Sanchez & Batet, 2013).  Each place where they meet is judged by all the others, so a
+word that stands beside a number once tells nothing.  Terms above a threshold are generalised to a placeholder, those
 that nearly identify the entity are removed.
 
 What terms disclose is kept as sorted hash arrays in the shared folder, so no task holds
@@ -31,8 +32,6 @@ from tierline.llm.text import MARKS_APART, mix, word_batches, words
 KINDS = ("email", "ip", "card", "phone")
 #: Words before and after an entity that count as near it, and the bytes a term has at least.
 NEAR, TERM_BYTES = 8, 4
-#: Different places in which a term must stand near an entity before it can count as revealing.
-LEAST_PLACES = 3
 #: Share of an entity's information from which a term is generalised, and from which it is removed.
 GENERALISE, REMOVE = 0.6, 0.9
 
@@ -80,7 +79,15 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _hash(text: str) -> np.uint64:
+def _identity(kind: str, text: str) -> np.uint64:
+    """Hash of an entity, the same however it is written."""
+    if kind == "email":
+        text = text.lower()
+    elif kind == "ip":
+        text = ".".join(part.lstrip("0") for part in text.split("."))
+    else:
+        text = "".join(_DIGIT.findall(text))
+    text = f"{kind} {text}"
     return np.frombuffer(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), np.uint64)[0]
 
 
@@ -105,13 +112,13 @@ def terms_nearby(text: str, found: list[tuple[str, int, int]]) -> Nearby:
     for a, b in spans:
         term[np.searchsorted(w.end, a, side="right") : np.searchsorted(w.start, b)] = False
     out = []
-    for (_, a, b), (first, last) in zip(found, spans, strict=True):
+    for (kind, a, b), (first, last) in zip(found, spans, strict=True):
         i, j = np.searchsorted(w.end, first, side="right"), np.searchsorted(w.start, last)
         near = np.arange(max(0, i - NEAR), min(len(w.key), j + NEAR))
-        place = np.bitwise_xor.reduce(mix(w.key[near]))
+        place = np.sum(mix(w.key[near[(near < i) | (near >= j)]]), dtype=np.uint64)
         near = near[term[near]]
         same = np.ones(len(near), np.uint64)
-        out.append((_hash(text[a:b]) * same, w.key[near], place * same, w.start[near], w.end[near]))
+        out.append((_identity(kind, text[a:b]) * same, w.key[near], place * same, w.start[near], w.end[near]))
     return Nearby(*map(np.concatenate, zip(*out, strict=True)))
 
 
@@ -143,14 +150,17 @@ def learn_disclosure(docs: DataFrame, text: str) -> tuple[str, int]:
             yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(count)], names=["term", "texts"])
 
     places = docs.select(text).mapInArrow(near, "entity long, term long, place long").distinct()
-    pairs = places.groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_PLACES)
+    pairs = places.groupBy("entity", "term").agg(F.count("*").alias("both"))
     known = places.select("entity", "place").distinct().groupBy("entity").agg(F.count("*").alias("entities"))
     terms = docs.select(text).mapInArrow(frequency, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
     total = F.lit(float(max(2, docs.count())))
     information = F.log(total / F.col("entities"))
-    mutual = F.log(F.col("both") * total / (F.col("entities") * F.greatest("texts", "both")))
-    share = F.when(information > 0, F.least(mutual / information, F.lit(1.0)))
-    risky = pairs.join(known, "entity").join(terms, "term").select("entity", "term", share.alias("share"))
+    # How likely the entity is beside the term, from all places but the one judged and one more at the
+    # entity's usual rate.  A single place thus gives 0 at most, and such pairs need no join.
+    usual = F.col("entities") / total
+    likely = (F.col("both") - 1 + usual) / F.greatest("texts", "both")
+    share = F.when(information > 0, F.least(F.log(likely / usual) / information, F.lit(1.0)))
+    risky = pairs.where("both > 1").join(known, "entity").join(terms, "term").select("entity", "term", share.alias("share"))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
