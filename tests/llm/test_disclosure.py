@@ -64,6 +64,17 @@ def test_one_number_in_two_formats_is_one_entity(spark):
     assert "Hapaxo [PHONE]" in rows[2]
 
 
+def test_revealing_terms_go_from_all_texts(spark):
+    texts = [prose(s, 60) for s in range(300)]
+    for s in range(6):
+        texts[s] += f" Bo Corvello {prose(s + 800, 2)} +1 555 010 0199 {prose(s + 900, 20)} é Corvello."
+    texts[6] += " 日本 so said Bo Corvello, again"
+    rows = {r.doc_id: r for r in with_personal_data(table(spark, texts)).collect()}
+    assert not any(name in rows[s].sanitised.split() for s in range(7) for name in ("Bo", "Corvello", "Corvello.", "Corvello,"))
+    assert [texts[6][x.start : x.end] for x in rows[6].spans] == ["Bo", "Corvello"]
+    assert all(rows[s].sanitised == texts[s] for s in range(7, 300))
+
+
 def test_odd_rows(spark, no_docs):
     texts = [*ODD_TEXTS, "1" * 60_000, "a@b.cc", "a." * 30_000 + "@", "日本 a@b.cc 日本"]
     rows = {r.doc_id: r for r in with_personal_data(table(spark, texts)).collect()}

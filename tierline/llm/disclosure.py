@@ -5,7 +5,9 @@ beside them, such as a name that always stands near one phone number.  The corpu
 which: a term near an entity discloses as much of it as their pointwise mutual
 information, and the entity's whole information content is what it discloses at most
 (Sanchez & Batet, 2013).  Each place where they meet is judged by all the others, so a
-word that stands beside a number once tells nothing.  Terms above a threshold are generalised to a placeholder, those
+word that stands beside a number once tells nothing.  A term counts by the entity it
+discloses most, and wherever it stands: a name leads to a number also in texts that leave
+the number out.  Terms above a threshold are generalised to a placeholder, those
 that nearly identify the entity are removed.
 
 What terms disclose is kept as sorted hash arrays in the shared folder, so no task holds
@@ -17,7 +19,6 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,11 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tierline.llm.shared_files import SortedTable, new_shared_dir, write_array
-from tierline.llm.text import MARKS_APART, mix, word_batches, words
+from tierline.llm.text import MARKS_APART, mix, utf8, word_batches, words
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words before and after an entity that count as near it, and the bytes a term has at least.
-NEAR, TERM_BYTES = 8, 4
+#: Words before and after an entity that count as near it.
+NEAR = 8
 #: Share of an entity's information from which a term is generalised, and from which it is removed.
 GENERALISE, REMOVE = 0.6, 0.9
 
@@ -91,23 +92,13 @@ def _identity(kind: str, text: str) -> np.uint64:
     return np.frombuffer(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), np.uint64)[0]
 
 
-class Nearby(NamedTuple):
-    """Terms near the entities of one text: hashes of entity, term and place, and the term's span in bytes."""
-
-    entity: np.ndarray
-    term: np.ndarray
-    place: np.ndarray
-    start: np.ndarray
-    end: np.ndarray
-
-
-def terms_nearby(text: str, found: list[tuple[str, int, int]]) -> Nearby:
-    """The terms within ``NEAR`` words of each entity, entities themselves left out."""
+def terms_nearby(text: str, found: list[tuple[str, int, int]]) -> tuple[np.ndarray, ...]:
+    """Hashes of entity, term and place for the terms within ``NEAR`` words of each entity, entities themselves left out."""
     data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
     chars = np.flatnonzero((data & 0xC0) != 0x80)  # where each code point starts
     bounds = np.append(chars, len(data))
     w = words(data, np.array([0, len(data)]), MARKS_APART)
-    term = (w.end - w.start >= TERM_BYTES) & (MARKS_APART[data[w.start]] == 1)
+    term = MARKS_APART[data[w.start]] == 1
     spans = [(int(bounds[a]), int(bounds[b])) for _, a, b in found]
     for a, b in spans:
         term[np.searchsorted(w.end, a, side="right") : np.searchsorted(w.start, b)] = False
@@ -118,23 +109,19 @@ def terms_nearby(text: str, found: list[tuple[str, int, int]]) -> Nearby:
         place = np.sum(mix(w.key[near[(near < i) | (near >= j)]]), dtype=np.uint64)
         near = near[term[near]]
         same = np.ones(len(near), np.uint64)
-        out.append((_identity(kind, text[a:b]) * same, w.key[near], place * same, w.start[near], w.end[near]))
-    return Nearby(*map(np.concatenate, zip(*out, strict=True)))
-
-
-def _pair(entity: np.ndarray, term: np.ndarray) -> np.ndarray:
-    return mix(entity + mix(term))
+        out.append((_identity(kind, text[a:b]) * same, w.key[near], place * same))
+    return tuple(map(np.concatenate, zip(*out, strict=True)))
 
 
 def learn_disclosure(docs: DataFrame, text: str) -> tuple[str, int]:
-    """Write what share of an entity's information each term near it discloses; the folder and its number of parts."""
+    """Write the highest share of an entity's information that each term discloses; the folder and its number of parts."""
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = new_shared_dir(spark, "disclosure")
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [terms_nearby(t, found)[:3] for t in map(_value, batch.column(0)) if (found := entities(t))]
+            rows = [terms_nearby(t, found) for t in map(_value, batch.column(0)) if (found := entities(t))]
             columns = map(np.concatenate, zip(*rows, strict=True)) if rows else [np.zeros(0, np.uint64)] * 3
             yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=["entity", "term", "place"])
 
@@ -142,10 +129,9 @@ def learn_disclosure(docs: DataFrame, text: str) -> tuple[str, int]:
         for batch in batches:
             seen = []
             for _, _, w in word_batches(batch.column(0), MARKS_APART):
-                keys = w.key[w.end - w.start >= TERM_BYTES]
-                owner = np.repeat(np.arange(len(w.first) - 1), np.diff(w.first))[w.end - w.start >= TERM_BYTES]
-                _, once = np.unique(mix(keys + mix(owner.astype(np.uint64))), return_index=True)
-                seen.append(keys[once])
+                owner = np.repeat(np.arange(len(w.first) - 1), np.diff(w.first))
+                _, once = np.unique(mix(w.key + mix(owner.astype(np.uint64))), return_index=True)
+                seen.append(w.key[once])
             terms, count = np.unique(np.concatenate(seen) if seen else np.zeros(0, np.uint64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(count)], names=["term", "texts"])
 
@@ -160,24 +146,22 @@ def learn_disclosure(docs: DataFrame, text: str) -> tuple[str, int]:
     usual = F.col("entities") / total
     likely = (F.col("both") - 1 + usual) / F.greatest("texts", "both")
     share = F.when(information > 0, F.least(F.log(likely / usual) / information, F.lit(1.0)))
-    risky = pairs.where("both > 1").join(known, "entity").join(terms, "term").select("entity", "term", share.alias("share"))
+    risky = pairs.where("both > 1").join(known, "entity").join(terms, "term").groupBy("term").agg(F.max(share).alias("share"))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entity, term = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
-            pair = _pair(entity, term)
-            part = (pair >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-            arrays = [pa.array(part.astype(np.int32)), pa.array(pair.view(np.int64)), batch.column(2)]
-            yield pa.RecordBatch.from_arrays(arrays, names=["part", "pair", "share"])
+            term = batch.column(0).to_numpy().view(np.uint64)
+            part = (term >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *batch.columns], names=["part", "term", "share"])
 
     def write(rows: pd.DataFrame) -> pd.DataFrame:
-        pair = rows["pair"].to_numpy().view(np.uint64)
-        order = np.argsort(pair)
-        write_array(f"{folder}/pairs-{rows['part'].iloc[0]}", pair[order])
+        term = rows["term"].to_numpy().view(np.uint64)
+        order = np.argsort(term)
+        write_array(f"{folder}/terms-{rows['part'].iloc[0]}", term[order])
         write_array(f"{folder}/shares-{rows['part'].iloc[0]}", rows["share"].to_numpy(np.float32)[order])
         return pd.DataFrame({"rows": [len(rows)]})
 
-    risky.where(F.col("share") >= GENERALISE).mapInArrow(keyed, "part int, pair long, share double").groupBy(
+    risky.where(F.col("share") >= GENERALISE).mapInArrow(keyed, "part int, term long, share double").groupBy(
         "part"
     ).applyInPandas(write, "rows long").agg(F.sum("rows")).collect()
     return folder, parts
@@ -187,6 +171,22 @@ def _value(text: pa.Scalar) -> str:
     return text.as_py() or ""
 
 
+def revealing_terms(
+    text: str, found: list[tuple[str, int, int]], start: np.ndarray, end: np.ndarray, share: np.ndarray
+) -> list[tuple[str, int, int]]:
+    """Spans of the terms at the given bytes, generalised ones first, without those inside an entity."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))  # code points before each byte
+    inside = np.zeros(len(text) + 1, np.int64)
+    for _, a, b in found:
+        inside[a + 1 : b + 1] = 1
+    inside = np.cumsum(inside)
+    start, end = chars[start], chars[end]
+    apart = inside[start] == inside[end]
+    terms = zip(share[apart] >= REMOVE, start[apart].tolist(), end[apart].tolist(), strict=True)
+    return [("removed" if gone else "term", a, b) for gone, a, b in sorted(terms)]
+
+
 def sanitise(text: str, spans: list[tuple[str, int, int]]) -> str:
     """The text with each span replaced by its kind in brackets; spans that overlap are replaced as one."""
     out, done = [], 0
@@ -203,31 +203,30 @@ def with_personal_data(
     """Adds ``spans_out`` (kind, start, end in code points) and the sanitised text to all columns of ``docs``.
 
     Kinds are email, ip, card and phone, then ``term`` (generalised) and ``removed`` for
-    terms that disclose one of them.  A null text has no spans and stays null.
+    terms that disclose one of them, in whatever text they stand.  A null text has no spans and stays null.
     """
     folder, parts = learn_disclosure(docs, text)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = SortedTable(folder, parts, "pairs", "shares", np.float32)
+        table = SortedTable(folder, parts, "terms", "shares", np.float32)
         for batch in batches:
             all_spans, clean = [], []
-            for value in batch.column(batch.schema.get_field_index(text)):
-                raw = value.as_py()
-                spans = entities(raw) if raw else []
-                if spans:
-                    near = terms_nearby(raw, spans)
-                    share = table.find(_pair(near.entity, near.term))[:, 0]
-                    data = raw.encode("utf-8", "replace")
-                    terms = {}
-                    for i in np.flatnonzero(share >= GENERALISE).tolist():
-                        start = len(data[: near.start[i]].decode())
-                        span = start, start + len(data[near.start[i] : near.end[i]].decode())
-                        terms[span] = max(terms.get(span, 0), share[i])
-                    more = [("removed" if s >= REMOVE else "term", *span) for span, s in terms.items()]
-                    spans += sorted(more, key=lambda s: (s[0] == "removed", s[1]))
-                all_spans.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
-                clean.append(sanitise(raw, spans) if spans else raw)
+            column = batch.column(batch.schema.get_field_index(text))
+            offsets = utf8(column)[1]
+            for first, last, w in word_batches(column, MARKS_APART):
+                share = table.find(w.key)[:, 0]
+                hits = np.flatnonzero(share >= GENERALISE)
+                bounds = np.searchsorted(hits, w.first)
+                for row in range(first, last):
+                    raw = column[row].as_py()
+                    spans = entities(raw) if raw else []
+                    here = hits[bounds[row - first] : bounds[row - first + 1]]
+                    if len(here):
+                        before = offsets[row] - offsets[first]
+                        spans += revealing_terms(raw, spans, w.start[here] - before, w.end[here] - before, share[here])
+                    all_spans.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
+                    clean.append(sanitise(raw, spans) if spans else raw)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(all_spans, kind), pa.array(clean, pa.string())],
                 names=[*batch.schema.names, spans_out, text_out],
