@@ -63,7 +63,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of the documents, each with its place in a training sequence."""
+    """Pieces of the documents, each with its token ids and its place in a training sequence."""
     return pack_documents(docs)
 
 

@@ -6,7 +6,7 @@ tournament tree over the free room of all sequences finds that one in O(log n)
 steps.  Groups of documents are drawn by a hash, so they are alike in their mix of
 lengths, and each is packed on its own in one task of bounded size.
 
-Only lengths are shuffled for packing; token ids never leave the task that made them.
+Only lengths are packed; the token ids of each piece join their place afterwards.
 """
 
 from __future__ import annotations
@@ -79,29 +79,28 @@ def byte_level_encoder(folder: str, name: str = "byte_bpe_50k") -> Callable[[str
 def cut_documents(docs: DataFrame, key: str, text: str, length: int, end_id: int, tokenizer_dir: str) -> DataFrame:
     """Pieces of at most ``length`` ids of every document, ``end_id`` included as its last id.
 
-    Columns: ``key``, start, length, ids_crc32 (of little-endian unsigned 32-bit ids) and
-    doc_tokens.  A null or empty text is the end id alone, so every document has a piece.
+    Columns: ``key``, start, length, ids and doc_tokens.  A null or empty text is the end
+    id alone, so every document has a piece.
     """
     kind = docs.schema[key].dataType
-    schema = f"`{key}` {kind.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long"
+    schema = f"`{key}` {kind.simpleString()}, start long, length long, ids array<int>, doc_tokens long"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_level_encoder(tokenizer_dir)
         for batch in batches:
-            rows, start, size, crc, total = [], [], [], [], []
-            for row, value in enumerate(batch.column(1)):
-                ids = np.append(encode(value.as_py() or ""), np.uint32(end_id)).astype("<u4")
-                for at in range(0, len(ids), length):
-                    piece = ids[at : at + length]
-                    rows.append(row)
-                    start.append(at)
-                    size.append(len(piece))
-                    crc.append(zlib.crc32(piece.tobytes()))
-                    total.append(len(ids))
-            numbers = [pa.array(x, pa.int64()) for x in (start, size, crc, total)]
+            tokens = [np.append(encode(value.as_py() or ""), np.uint32(end_id)) for value in batch.column(1)]
+            if not tokens:
+                continue
+            total = np.array(list(map(len, tokens)))
+            count = -(-total // length)
+            row = np.repeat(np.arange(len(tokens)), count)
+            start = (np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)) * length
+            size = np.minimum(total[row] - start, length)
+            bounds = pa.array(np.append(0, np.cumsum(size)), pa.int32())
+            ids = pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(tokens).astype(np.int32)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), *numbers],
-                names=[key, "start", "length", "ids_crc32", "doc_tokens"],
+                [batch.column(0).take(pa.array(row)), pa.array(start), pa.array(size), ids, pa.array(total[row])],
+                names=[key, "start", "length", "ids", "doc_tokens"],
             )
 
     return docs.select(key, text).mapInArrow(cut, schema)
@@ -112,26 +111,22 @@ def pack_pieces(pieces: DataFrame, key: str, length: int, seed: int = 0) -> Data
 
     Full pieces are sequences of their own.  Others are packed by ``first_fit_decreasing``
     in groups drawn by a hash of the document's key; the number of groups follows the
-    number of pieces.
+    number of pieces.  ``pieces`` must be stored, with a column ``piece`` that tells its rows apart.
     """
     groups = max(1, math.ceil(pieces.where(F.col("length") < length).count() / GROUP_PIECES))
     draw = F.pmod(F.xxhash64(F.lit(seed), key, "start"), F.lit(groups))
-    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id long, offset long"
+    sizes = pieces.where(F.col("length") < length).select("piece", key, "start", "length")
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         number = int(group["_group"].iloc[0])
-        group = group.drop(columns="_group").sort_values([key, "start"], ignore_index=True)
+        group = group.sort_values([key, "start", "piece"], ignore_index=True)
         group["sequence_id"] = first_fit_decreasing(group["length"].to_numpy(), length) * groups + number
-        group = group.sort_values(["sequence_id", key, "start"], ignore_index=True)
+        group = group.sort_values(["sequence_id", key, "start", "piece"], ignore_index=True)
         group["offset"] = group.groupby("sequence_id")["length"].cumsum() - group["length"]
-        return group
+        return group[["piece", "sequence_id", "offset"]]
 
-    packed = (
-        pieces.where(F.col("length") < length)
-        .withColumn("_group", draw)
-        .groupBy("_group")
-        .applyInPandas(pack, schema)
-    )
+    places = sizes.withColumn("_group", draw).groupBy("_group").applyInPandas(pack, "piece long, sequence_id long, offset long")
+    packed = pieces.where(F.col("length") < length).join(places, "piece").select(*pieces.columns, "sequence_id", "offset")
     # Negative numbers keep the full sequences apart from the packed ones.
     full = (
         pieces.where(F.col("length") >= length)
@@ -149,18 +144,36 @@ def pack_documents(
     end_id: int = 1,
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
-    """One row per piece of a document: where it starts and ends there, and its place in a sequence.
+    """One row per piece of a document: where it starts there, its token ids, and its place in a sequence.
 
+    The ids of a ``sequence_id``, in order of ``offset``, are one training sequence.
     Repeated keys are packed as the separate rows they are, except that their pieces cannot
     be told apart afterwards.  An empty table gives no pieces.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pieces = cut_documents(docs, key, text, length, end_id, folder)
     path = new_dir(docs.sparkSession, "pieces")  # tokenised once: packing reads the pieces several times
-    pieces.write.parquet(path)
-    return pack_pieces(docs.sparkSession.read.parquet(path), key, length)
+    pieces.withColumn("piece", F.monotonically_increasing_id()).write.parquet(path)
+    return pack_pieces(docs.sparkSession.read.parquet(path), key, length).drop("piece")
+
+
+def with_checksums(packed: DataFrame) -> DataFrame:
+    """``packed`` with ids_crc32, the CRC-32 of little-endian unsigned 32-bit ids, in place of ``ids``."""
+    names = ["ids_crc32" if c == "ids" else c for c in packed.columns]
+    kinds = ["bigint" if f.name == "ids" else f.dataType.simpleString() for f in packed.schema]
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = names.index("ids_crc32")
+            lists = batch.column(at)
+            bounds, ids = lists.offsets.to_numpy(), lists.values.to_numpy().astype("<u4", copy=False)
+            crc = [zlib.crc32(ids[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
+            columns = [*batch.columns[:at], pa.array(crc, pa.int64()), *batch.columns[at + 1 :]]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    return packed.mapInArrow(check, ", ".join(f"`{n}` {k}" for n, k in zip(names, kinds, strict=True)))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in sequences of at most 2048 tokens, the end id 1 after each document."""
-    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return with_checksums(pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet")))
