@@ -6,8 +6,8 @@ return the columns of ``documents``.  ``run`` writes the result of every step to
 shared checkpoint folder and reads it again for the next one, so a lost executor never
 costs more than one step.
 
-Rows that share a ``doc_id`` count as one document.  Of rows without one, only those
-with equal texts are copies.
+Rows are told apart by ``doc_id`` and text, so an id that is missing or stands for several
+texts loses none of them.
 """
 
 from __future__ import annotations
@@ -43,12 +43,12 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, with the smallest id, of each group of near-equal ones."""
-    copies = ngram_links(docs).where("doc_id != component_id").select("doc_id").distinct()
-    left = docs.join(copies, "doc_id", "left_anti")
-    text = free_name(docs, "text_hash")
-    # A row delivered twice is its own copy, with one id.
-    once = left.withColumn(text, F.xxhash64("text")).dropDuplicates(["doc_id", text])
-    return once.select(*docs.columns)
+    row = free_name(docs, "row")
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    marked = docs.withColumn(row, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", digest))
+    copies = ngram_links(marked, row).where(F.col(row) != F.col("component_id")).select(row).distinct()
+    # A row delivered twice is its own copy.
+    return marked.join(copies, row, "left_anti").dropDuplicates([row]).select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,6 +38,14 @@ def test_stages(spark, tmp_path):
     assert {r.doc_id for r in packed.collect()} == kept["personal data"].keys()
 
 
+def test_rows_with_one_id_or_none_are_told_apart(spark):
+    a, b, c = (prose(s, 200) for s in range(3))
+    rows = [(1, a), (7, a + " more"), (7, b), (7, b), (None, c), (None, c + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert len(kept) == 3 and {(1, a), (7, b)} < set(kept)
+
+
 def test_no_documents(spark, no_docs, tmp_path):
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
