@@ -34,6 +34,15 @@ def test_equals_a_dictionary(spark, largest, ways):
     assert found(got) == expected(list(enumerate(texts)), max if largest else min)
 
 
+def test_copies_meet_across_small_batches(spark):
+    texts = [f"text {i % 40}" for i in range(300)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        assert found(exact_copies(table(spark, texts).repartition(5))) == expected(list(enumerate(texts)))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_missing_and_repeated_keys(spark):
     rows = [(None, "a"), (None, "a"), (None, "b"), (1, "b"), (2, "b"), (2, "b"), (3, None), (4, "")]
     docs = spark.createDataFrame([(k, t, "x", 0) for k, t in rows], "doc_id long, text string, keep_id string, copies int")

@@ -34,7 +34,7 @@ def _merge(batches: Iterator[pa.RecordBatch], best: str) -> Iterator[pa.RecordBa
         if waiting is not None:
             rows = pa.concat_tables([waiting, rows])
         merged = rows.group_by(["at", "digest"], use_threads=False).aggregate([("id", best), ("copies", "sum")])
-        merged = merged.select(["at", "digest", f"id_{best}", "copies_sum"]).rename_columns(rows.column_names)
+        merged = merged.select(["at", "digest", f"id_{best}", "copies_sum"]).rename_columns(rows.column_names).cast(rows.schema)
         waiting = merged.slice(merged.num_rows - 1)
         yield from merged.slice(0, merged.num_rows - 1).combine_chunks().to_batches()
     if waiting is not None:
