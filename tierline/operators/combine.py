@@ -101,25 +101,28 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], check: boo
       extra source columns are ignored.
 
     One full outer join on the keys (both sides shuffle on the keys unless the
-    target is stored bucketed on them).  With ``check`` the merge first fails
-    when two source rows match one target row.
+    target is stored bucketed on them).  Rows with a null key cannot match and
+    are added beside the join, where many of them would meet in one task.  With
+    ``check`` the merge first fails when two source rows match one target row.
     """
     if not keys:
         raise ValueError("upsert needs at least one key column")
     src = align_to_schema(source, target.schema)
     if check:
         check_single_match(target, src, keys)
-    t = target.alias("t")
-    s = src.withColumn("__from_source", F.lit(True)).alias("s")
+    keyed = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    t = target.where(keyed).alias("t")
+    s = src.where(keyed).withColumn("__from_source", F.lit(True)).alias("s")
     cond = None
     for k in keys:
         c = F.col(f"t.{k}") == F.col(f"s.{k}")
         cond = c if cond is None else cond & c
     joined = t.join(s, cond, "full_outer")
     take_source = F.col("s.__from_source").isNotNull()
-    return joined.select(
+    merged = joined.select(
         *[
             F.when(take_source, F.col(f"s.{f.name}")).otherwise(F.col(f"t.{f.name}")).alias(f.name)
             for f in target.schema.fields
         ]
     )
+    return merged.unionByName(target.where(~keyed)).unionByName(src.where(~keyed))

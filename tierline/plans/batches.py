@@ -2,14 +2,17 @@
 
 **Appending raw batches.**  Ingest batches are appended to ``raw_vehicles.cars``
 in ascending ``batch_id``, each by a write job of its own and stamped with the
-time that write started.  Each batch lands in its own folder
-(``_batch=<batch id>``) under the table location, and the table is read with
-recursive file lookup, so folder names never become columns.  The write uses
-dynamic partition overwrite: the folder is staged and then moved into place
-whole, so a batch is either absent or complete, and writing it again replaces
-it instead of doubling it.  The table itself is the record of committed
-batches (their ``batch_id`` values), so a run stopped at any point, even inside
-a write, is simply started again.
+time that write started.  The landing rows are first split by batch, so that a
+batch costs the same however large the feed is, and a few batches are written
+at once.  A finished write lies in a hidden folder until it is renamed to
+``batch=<id>`` under the table, in batch order.  That one step both shows the
+rows and records the batch as loaded, so a run that stopped at any point is
+simply started again.  Rows that came into the table in other ways, such as a
+stream, count for no batch.
+
+**Maintenance.**  Many small batches leave many small files.
+:func:`maintain_batch_table` merges them into a new version of the table, which
+carries the record of loaded batches as a property.
 
 **Incremental trusted upsert.**  Merging batch after batch into trusted cars
 by name is last-writer-wins per name: a name ends with a row from the largest
@@ -21,6 +24,13 @@ batch.  Batches that arrive later are merged the same way into what is there.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +38,27 @@ from tierline import schemas
 from tierline.operators.clean import parse_measures
 from tierline.operators.latest import latest_per_key
 from tierline.operators.quality import run_start, stamp
-from tierline.plans.layers import RAW_TABLES, TRUSTED_TABLES, build_raw
-from tierline.sinks.tables import TableNotFound, create_empty_table, merge_table, table_exists, table_location
+from tierline.plans.layers import RAW_TABLES, TRUSTED_TABLES, build_raw, raw_cars
+from tierline.sinks.storage import move_folder, remove_folder, subfolders
+from tierline.sinks.tables import (
+    TableNotFound,
+    compact_table,
+    create_empty_table,
+    expire_versions,
+    merge_table,
+    replace_rows,
+    table_exists,
+    table_location,
+    table_property,
+)
 from tierline.sources.feeds import read_feed
+from tierline.sources.files import read_files
+from tierline.workspace import new_dir
 
-BATCH_FOLDER = "_batch"
+BATCH_FOLDER = "batch"
+LOADED_BATCHES = "tierline.loaded_batches"
+#: Batches written at once.
+WRITERS = 16
 
 
 def raw_schema(spark: SparkSession):
@@ -45,45 +71,62 @@ def create_batch_table(spark: SparkSession, table: str) -> None:
     create_empty_table(spark, table, raw_schema(spark), options={"recursiveFileLookup": "true"})
 
 
-def committed_batches(spark: SparkSession, table: str) -> set[int]:
-    """Batch ids present in ``table`` (one scan of the batch_id column)."""
-    spark.catalog.refreshTable(table)
-    return {r[0] for r in spark.table(table).select("batch_id").distinct().collect()}
+def loaded_batches(spark: SparkSession, table: str) -> set[int]:
+    """Ids of the batches that batch loads have committed to ``table``."""
+    ranges = json.loads(table_property(spark, table, LOADED_BATCHES) or "[]")
+    folders = subfolders(spark, table_location(spark, table))
+    ids = {int(f.partition("=")[2]) for f in folders if f.startswith(f"{BATCH_FOLDER}=")}
+    return ids.union(*(range(first, last + 1) for first, last in ranges))
 
 
-def write_batch(landing: DataFrame, table: str, batch_id: int) -> None:
-    """One write job: the given batch, flagged and stamped, into its own folder of ``table``."""
-    rows = build_raw(landing.where(F.col("batch_id") == batch_id), run_start())
-    (
-        rows.withColumn(BATCH_FOLDER, F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_FOLDER)
-        .parquet(table_location(landing.sparkSession, table))
-    )
+def split_batches(landing: DataFrame) -> dict[int, str]:
+    """Write the landing rows into one folder per batch, in one pass; returns the folders by batch id.
+
+    The rows are dealt out by batch; Spark divides a batch that is too large for one task.
+    """
+    spark = landing.sparkSession
+    path = new_dir(spark, "landing-batches")
+    dealt = landing.withColumn(BATCH_FOLDER, F.col("batch_id")).hint("rebalance", BATCH_FOLDER)
+    dealt.write.partitionBy(BATCH_FOLDER).parquet(path)
+    folders = [f for f in subfolders(spark, path) if f.startswith(f"{BATCH_FOLDER}=")]
+    return {int(f.partition("=")[2]): f"{path}/{f}" for f in folders}
 
 
 def load_raw_batches(
     spark: SparkSession,
     landing: DataFrame,
     table: str = RAW_TABLES["car"],
-    max_batches: int | None = None,
+    build: Callable[[DataFrame, dt.datetime], DataFrame] = build_raw,
 ) -> list[int]:
     """Append the pending batches of ``landing`` to ``table`` in ascending batch_id.
 
-    Requires the table (see :func:`create_batch_table`).  Batches already in
-    the table are skipped, so the call can be repeated after any stop.
-    ``max_batches`` bounds one run.  Returns the batch ids written.
+    Requires the table (see :func:`create_batch_table`).  Batches already loaded
+    are skipped, so the call can be repeated after any stop.  ``build`` makes the
+    table's rows from those of a batch and the start of its write.  Returns the
+    batch ids written.
     """
     if not table_exists(spark, table):
         raise TableNotFound(f"cannot append to {table}: table does not exist")
-    done = committed_batches(spark, table)
-    pending = sorted({r[0] for r in landing.select("batch_id").distinct().collect()} - done)
-    if max_batches is not None:
-        pending = pending[:max_batches]
-    for batch_id in pending:
-        write_batch(landing, table, batch_id)
-    spark.catalog.refreshTable(table)
+    done = loaded_batches(spark, table)
+    sources = split_batches(landing)
+    pending = sorted(set(sources) - done)
+    location = table_location(spark, table)
+    hidden = f"{location}/_writing-{uuid.uuid4().hex}"
+
+    def write(batch_id: int, at: dt.datetime) -> None:
+        rows = read_files(spark, sources[batch_id], schema=landing.schema)
+        build(rows, at).write.parquet(f"{hidden}/{batch_id}")
+
+    try:
+        with ThreadPoolExecutor(WRITERS) as pool:
+            for i in range(0, len(pending), WRITERS):
+                writes = [(b, pool.submit(inheritable_thread_target(spark)(write), b, run_start())) for b in pending[i : i + WRITERS]]
+                for batch_id, write_job in writes:
+                    write_job.result()
+                    move_folder(spark, f"{hidden}/{batch_id}", f"{location}/{BATCH_FOLDER}={batch_id}")
+    finally:
+        remove_folder(spark, hidden)
+        spark.catalog.refreshTable(table)
     return pending
 
 
@@ -95,42 +138,45 @@ def append_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
-def restart_raw_load_after_stop(spark: SparkSession, data_dir: str, stops: int = 2) -> DataFrame:
-    """A batch load stopped part way (between writes and inside a write), then resumed.
+def maintain_batch_table(spark: SparkSession, table: str = RAW_TABLES["car"], keep: int = 0) -> list[str]:
+    """Merge the table's small files, then remove replaced versions but for the last ``keep``.
 
-    Each interrupted write fails inside its Spark job after some tasks have
-    written their files; the job is aborted and none of its batches become
-    visible.  The final run completes the load from what the table holds.
+    No row changes, and later batch loads go on where the last one ended.  Returns the
+    folders that earlier runs left (see :func:`tierline.sinks.tables.expire_versions`).
     """
-    table = RAW_TABLES["car"]
-    create_batch_table(spark, table)
-    landing = read_feed(spark, data_dir, "car")
-    batch_ids = sorted(r[0] for r in landing.select("batch_id").distinct().collect())
-    step = max(1, len(batch_ids) // (stops + 1))
-    for _ in range(stops):
-        load_raw_batches(spark, landing, table, max_batches=step)
-        pending = sorted(set(batch_ids) - committed_batches(spark, table))
-        if not pending:
-            break
-        interrupted_write(landing, table, pending[0])
-    load_raw_batches(spark, landing, table)
-    return spark.table(table)
+    ranges: list[list[int]] = []
+    for batch_id in sorted(loaded_batches(spark, table)):
+        if ranges and ranges[-1][1] == batch_id - 1:
+            ranges[-1][1] = batch_id
+        else:
+            ranges.append([batch_id, batch_id])
+    compact_table(spark, table, properties={LOADED_BATCHES: json.dumps(ranges)})
+    return expire_versions(spark, table, keep)
 
 
-def interrupted_write(landing: DataFrame, table: str, batch_id: int) -> None:
-    """Start writing a batch and stop the job midway (one of its rows fails)."""
-    victim = landing.where(F.col("batch_id") == batch_id).agg(F.max("record_id")).first()[0]
-    failing = landing.withColumn(
-        "record_id",
-        F.when(F.col("record_id") == F.lit(victim), F.raise_error(F.lit("load stopped"))).otherwise(F.col("record_id")),
-    )
-    try:
-        write_batch(failing, table, batch_id)
-    except Exception as err:
-        if "load stopped" not in str(err):
-            raise
-    else:
-        raise RuntimeError("interrupted write did not stop")
+def maintain_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw cars table batch by batch, then merge its files and drop what nobody reads."""
+    append_raw_batches(spark, data_dir)
+    maintain_batch_table(spark)
+    return spark.table(RAW_TABLES["car"])
+
+
+def reload_month(spark: SparkSession, landing: DataFrame, month: str, table: str = RAW_TABLES["car"]) -> None:
+    """Flag the landing rows that arrived in ``month`` (``YYYY-MM``, UTC) again and put them in place of that month's rows.
+
+    All other rows keep their values and stamps.  A load that fails leaves the table as it was.
+    """
+    first = dt.datetime.strptime(month, "%Y-%m").replace(tzinfo=dt.timezone.utc)
+    after = (first + dt.timedelta(days=31)).replace(day=1)
+    inside = (F.col("ingested_at") >= F.lit(first)) & (F.col("ingested_at") < F.lit(after))
+    replace_rows(build_raw(landing.where(inside), run_start()), table, inside)
+
+
+def reprocess_raw_month(spark: SparkSession, data_dir: str, month: str = "2024-06") -> DataFrame:
+    """Fill the raw cars table, then load one month of it again."""
+    raw_cars(spark, data_dir)
+    reload_month(spark, read_feed(spark, data_dir, "car"), month)
+    return spark.table(RAW_TABLES["car"])
 
 
 def merge_trusted_batches(landing: DataFrame, table: str = TRUSTED_TABLES["car"]) -> None:

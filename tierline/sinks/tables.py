@@ -8,8 +8,9 @@ folder under the namespace location:
   it in by catalog renames.  A failed write never touches the live table, a
   plan may read the table it replaces, and DataFrames opened on the previous
   version keep reading it.  Previous versions stay on storage (like table
-  snapshots) until an operator expires them.  The swap assumes one writer per
-  table and is not atomic; use a transactional catalog for concurrent writers.
+  snapshots) until :func:`expire_versions` removes them.  The swap assumes one
+  writer per table and is not atomic; use a transactional catalog for
+  concurrent writers.
 * **append** requires the table to exist and matches columns by name.
 * **merge** is :func:`tierline.operators.combine.upsert` followed by replace.
 
@@ -24,13 +25,19 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tierline.operators.combine import align_to_schema, check_single_match, upsert
+from tierline.operators.combine import align_to_schema, check_single_match, union_by_name, upsert
+from tierline.sinks.storage import folder_bytes, remove_folder, subfolders
 
 TABLE_MODES = ("overwrite", "append", "merge")
 EPOCH_FOLDER = "_epoch"
+FILE_BYTES = 128 << 20
+
+#: Version folders that this process has written, oldest first, per table.
+_written: dict[str, list[str]] = {}
 
 
 class TableNotFound(Exception):
@@ -127,6 +134,7 @@ def replace_table(
     token = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}_{uuid.uuid4().hex[:12]}"
     location = f"{_namespace_location(spark, namespace)}/{table}/v{token}"
     staging = f"{namespace}.{table}__staging_{token}"
+    _written.setdefault(name, []).append(location)
     writer = df.write.format("parquet").option("path", location)
     if options:
         writer = writer.options(**options)
@@ -143,8 +151,13 @@ def replace_table(
             "'{}' = '{}'".format(k.replace("'", "\\'"), str(v).replace("'", "\\'")) for k, v in properties.items()
         )
         spark.sql(f"ALTER TABLE {_quoted(staging)} SET TBLPROPERTIES ({assignments})")
+    _name_version(spark, staging, name, token)
+
+
+def _name_version(spark: SparkSession, staging: str, name: str, token: str) -> None:
+    """Give the staged version the table's name; what had it before stays as files only."""
     if table_exists(spark, name):
-        retired = f"{namespace}.{table}__retired_{token}"
+        retired = f"{name}__retired_{token}"
         spark.sql(f"ALTER TABLE {_quoted(name)} RENAME TO {_quoted(retired)}")
         spark.sql(f"ALTER TABLE {_quoted(staging)} RENAME TO {_quoted(name)}")
         # External table: dropping it forgets the old version without deleting its files.
@@ -177,6 +190,124 @@ def table_location(spark: SparkSession, name: str) -> str:
     raise ValueError(f"table {name} has no location")
 
 
+def table_options(spark: SparkSession, name: str) -> dict[str, str]:
+    """Reader options stored with a session-catalog table."""
+    info = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(name)}").collect()}
+    pairs = (info.get("Storage Properties") or "[]").strip("[]").split(", ")
+    return {k: v for k, _, v in (p.partition("=") for p in pairs) if v and k not in ("path", "serialization.format")}
+
+
+def table_property(spark: SparkSession, name: str, key: str) -> str | None:
+    """One property of a table, or None if it is not set."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {_quoted(name)}").collect()
+    return next((r[1] for r in rows if r[0] == key), None)
+
+
+def compact_table(
+    spark: SparkSession, name: str, file_bytes: int = FILE_BYTES, properties: dict[str, str] | None = None
+) -> None:
+    """Merge the files of ``name`` into ones of about ``file_bytes``; its rows stay the same.
+
+    The merged files are a new version, so a run that stops part way changes nothing.
+    """
+    name = name.lower()
+    if uses_own_catalog(spark, name):
+        raise ValueError(f"{name} has a catalog of its own; use that catalog's compaction")
+    spark.catalog.refreshTable(name)
+    files = max(1, -(-folder_bytes(spark, table_location(spark, name)) // file_bytes))
+    merged = spark.table(name).coalesce(files)
+    replace_table(merged, name, bucket_spec(spark, name), table_options(spark, name), properties)
+
+
+def expire_versions(spark: SparkSession, name: str, keep: int = 0) -> list[str]:
+    """Remove versions of ``name`` that were replaced, and what failed writes left, but for the last ``keep``.
+
+    Only folders that this process has written are removed.  Those of earlier runs are
+    returned, for the operator to remove when no reader needs them.
+    """
+    name = name.lower()
+    current = table_location(spark, name)
+    versions_folder, _, now = current.rpartition("/")
+    names = [v for v in subfolders(spark, versions_folder) if v.startswith("v") and v != now]
+    own = {path.rpartition("/")[2]: path for path in _written.get(name, [])}
+    old = names[: len(names) - keep] if keep else names
+    for version in old:
+        if version in own:
+            remove_folder(spark, own[version])
+            _written[name].remove(own[version])
+    return [f"{versions_folder}/{v}" for v in old if v not in own]
+
+
+def replace_rows(df: DataFrame, name: str, condition: Column) -> None:
+    """Put the rows of ``df`` in place of those rows of ``name`` that meet ``condition``, all or nothing."""
+    spark = df.sparkSession
+    name = name.lower()
+    if uses_own_catalog(spark, name):
+        df.writeTo(name).overwrite(condition)
+        return
+    table = spark.table(name)
+    others = table.where(~F.coalesce(condition, F.lit(False)))
+    new = align_to_schema(df, table.schema, allow_extra=False)
+    replace_table(others.unionByName(new), name, bucket_by=bucket_spec(spark, name), options=table_options(spark, name))
+
+
+def _same_fields(a: T.DataType, b: T.DataType) -> bool:
+    """Whether two types agree but for the order of fields."""
+    if isinstance(a, T.StructType) and isinstance(b, T.StructType):
+        there = {f.name.lower(): f.dataType for f in b}
+        return len(a) == len(b) and all(_same_fields(f.dataType, there.get(f.name.lower())) for f in a)
+    if isinstance(a, T.ArrayType) and isinstance(b, T.ArrayType):
+        return _same_fields(a.elementType, b.elementType)
+    return a == b
+
+
+def append_evolving(df: DataFrame, name: str) -> None:
+    """Append rows whose columns may differ from those of ``name``.
+
+    * A new column is added to the table, null in earlier rows; one that ``df`` lacks is null in its rows.
+    * A column that is a number on one side and text on the other becomes text; whole
+      numbers are written without a fraction.
+    * A column without any value, on either side, takes the type of the other side.
+
+    New columns only change the catalog.  Other changes of type rewrite the table once.
+    """
+    spark = df.sparkSession
+    name = name.lower()
+    if not table_exists(spark, name):
+        raise TableNotFound(f"cannot append to {name}: table does not exist")
+    table = spark.table(name)
+    frames = {"table": table, "new": df}
+    here = {f.name.lower(): f for f in df.schema}
+    for field in table.schema:
+        other = here.get(field.name.lower())
+        if other is None or _same_fields(field.dataType, other.dataType):
+            continue
+        for side, column, kind in (("new", other.name, field.dataType), ("table", field.name, other.dataType)):
+            if frames[side].where(F.col(column).isNotNull()).isEmpty():
+                frames[side] = frames[side].withColumn(column, F.lit(None).cast(kind))
+                break
+        else:
+            for side, column, own, theirs in (
+                ("new", other.name, other.dataType, field.dataType),
+                ("table", field.name, field.dataType, other.dataType),
+            ):
+                if isinstance(theirs, T.StringType) and isinstance(own, (T.DoubleType, T.FloatType)):
+                    whole = F.col(column).try_cast("long")
+                    text = F.when(whole == F.col(column), whole.cast("string")).otherwise(F.col(column).cast("string"))
+                    frames[side] = frames[side].withColumn(column, text)
+    merged = union_by_name(frames["table"], frames["new"])
+    kinds = {f.name.lower(): f.dataType for f in merged.schema}
+    if all(_same_fields(f.dataType, kinds[f.name.lower()]) for f in table.schema):
+        added = [f for f in merged.schema if f.name.lower() not in {c.lower() for c in table.columns}]
+        if added:
+            columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in added)
+            spark.sql(f"ALTER TABLE {_quoted(name)} ADD COLUMNS ({columns})")
+        empty = spark.createDataFrame([], spark.table(name).schema)
+        append_table(union_by_name(empty, frames["new"]), name)
+    else:
+        replace_table(merged, name, options=table_options(spark, name))
+
+
 def write_epoch(df: DataFrame, name: str, writer: str, epoch: int) -> None:
     """Append one numbered piece of a repeatable load to a session-catalog table, exactly once.
 
