@@ -15,6 +15,7 @@ import math
 import os
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -58,6 +59,7 @@ def first_fit_decreasing(sizes: Sequence[int], capacity: int) -> np.ndarray:
     return bins
 
 
+@cache  # one per worker: a vocabulary takes long to load
 def byte_level_encoder(folder: str, name: str = "byte_bpe_50k") -> Callable[[str], np.ndarray]:
     """Encoder of the byte-level vocabulary ``name``; its end-of-text mark in a text becomes that token."""
     import base64
@@ -88,9 +90,9 @@ def cut_documents(docs: DataFrame, key: str, text: str, length: int, end_id: int
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_level_encoder(tokenizer_dir)
         for batch in batches:
-            tokens = [np.append(encode(value.as_py() or ""), np.uint32(end_id)) for value in batch.column(1)]
-            if not tokens:
+            if batch.num_rows == 0:
                 continue
+            tokens = [np.append(encode(value.as_py() or ""), np.uint32(end_id)) for value in batch.column(1)]
             total = np.array(list(map(len, tokens)))
             count = -(-total // length)
             row = np.repeat(np.arange(len(tokens)), count)

@@ -22,8 +22,8 @@ MARKS_APART[[c for c in range(0x21, 0x7F) if not chr(c).isalnum()]] = 2
 
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
-_powers = np.ones(1, np.uint64)
-_inverses = np.ones(1, np.uint64)
+#: Bytes of text that a worker handles at once; whole arrays of eight bytes stand for each.
+PIECE = 1 << 18
 
 
 def mix(x: np.ndarray | np.uint64) -> np.ndarray:
@@ -38,14 +38,22 @@ _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 _BYTES[65:91] = _BYTES[97:123]
 
 
+def _powers(factor: int, n: int) -> np.ndarray:
+    steps = np.full(n + 1, factor, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
+_kept: list[np.ndarray] = []
+
+
 def _powers_upto(n: int) -> tuple[np.ndarray, np.ndarray]:
-    global _powers, _inverses
-    if len(_powers) <= n:
-        for name, factor in (("_powers", _FACTOR), ("_inverses", _INVERSE)):
-            steps = np.full(max(n + 1, 1 << 20), factor, np.uint64)
-            steps[0] = 1
-            globals()[name] = np.multiply.accumulate(steps)
-    return _powers, _inverses
+    """Powers of the factor and of its inverse; those for a longer text than a piece are not kept."""
+    if n > PIECE:
+        return _powers(_FACTOR, n), _powers(_INVERSE, n)
+    if not _kept:
+        _kept.extend((_powers(_FACTOR, PIECE), _powers(_INVERSE, PIECE)))
+    return _kept[0], _kept[1]
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +69,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def pieces(offsets: np.ndarray, size: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def pieces(offsets: np.ndarray, size: int = PIECE) -> Iterator[tuple[int, int]]:
     """Ranges of whole texts with about ``size`` bytes each; a longer text stands alone."""
     i, n = 0, len(offsets) - 1
     while i < n:
@@ -95,7 +103,9 @@ def words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = SOLID) ->
     end = np.flatnonzero(edge[1:] & solid) + 1
     power, inverse = _powers_upto(n)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTES[data] * power[:n], out=sums[1:])
+    np.take(_BYTES, data, out=sums[1:])
+    sums[1:] *= power[:n]
+    np.cumsum(sums[1:], out=sums[1:])
     key = mix((sums[end] - sums[start]) * inverse[start])
     return Words(np.searchsorted(start, offsets), start, end, key)
 
