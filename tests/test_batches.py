@@ -21,6 +21,10 @@ def _table_rows(df, columns):
     return as_multiset(df.select(*columns).collect())
 
 
+def _few_batches(spark, data_dir):
+    return read_feed(spark, data_dir, "car").withColumn("batch_id", F.floor(F.col("batch_id") / 60))
+
+
 def _check_stamps(rows):
     stamps = rows.groupBy("batch_id").agg(
         F.countDistinct("_processing_timestamp").alias("n"), F.min("_processing_timestamp").alias("ts")
@@ -39,16 +43,16 @@ def test_append_keeps_every_row_once(spark, sf0001):
 
 
 def test_rows_streamed_into_the_table_make_no_batch_count_as_loaded(spark, sf0001):
-    feed, table = read_feed(spark, sf0001, "car"), "raw_vehicles.cars_streamed_and_loaded"
+    feed, table = _few_batches(spark, sf0001), "raw_vehicles.cars_streamed_and_loaded"
     batches.create_batch_table(spark, table)
     streamed = feed.where(F.col("record_id") % 7 == 0)
     write_epoch(build_raw(streamed), table, "stream", 0)
     batches.load_raw_batches(spark, feed, table)
-    assert _table_rows(spark.table(table), feed.columns) == _feed_rows(spark, sf0001) + as_multiset(streamed.collect())
+    assert _table_rows(spark.table(table), feed.columns) == as_multiset(feed.collect()) + as_multiset(streamed.collect())
 
 
 def test_maintenance_changes_no_row_and_later_loads_go_on(spark, sf0001):
-    feed, table = read_feed(spark, sf0001, "car"), "raw_vehicles.cars_maintained"
+    feed, table = _few_batches(spark, sf0001), "raw_vehicles.cars_maintained"
     middle = feed.agg(F.expr("percentile_disc(0.5) within group (order by batch_id)")).first()[0]
     batches.create_batch_table(spark, table)
     first = batches.load_raw_batches(spark, feed.where(F.col("batch_id") <= middle), table)
@@ -63,7 +67,7 @@ def test_maintenance_changes_no_row_and_later_loads_go_on(spark, sf0001):
     assert subfolders(spark, folder) == [table_location(spark, table).rpartition("/")[2]]
     later = batches.load_raw_batches(spark, feed, table)
     assert min(later) > middle
-    assert _table_rows(spark.table(table), feed.columns) == _feed_rows(spark, sf0001)
+    assert _table_rows(spark.table(table), feed.columns) == as_multiset(feed.collect())
 
 
 def test_maintenance_keeps_versions_and_what_earlier_runs_left(spark, monkeypatch):
@@ -79,8 +83,10 @@ def test_maintenance_keeps_versions_and_what_earlier_runs_left(spark, monkeypatc
 
 
 def test_a_compaction_that_fails_changes_nothing(spark, sf0001, monkeypatch):
-    batches.append_raw_batches(spark, sf0001)
-    table, before = "raw_vehicles.cars", as_multiset(spark.table("raw_vehicles.cars").collect())
+    table = "raw_vehicles.cars_half_maintained"
+    batches.create_batch_table(spark, table)
+    batches.load_raw_batches(spark, _few_batches(spark, sf0001), table)
+    before = as_multiset(spark.table(table).collect())
 
     def stop(*_):
         raise RuntimeError("stopped")
@@ -88,7 +94,9 @@ def test_a_compaction_that_fails_changes_nothing(spark, sf0001, monkeypatch):
     monkeypatch.setattr("tierline.sinks.tables._name_version", stop)
     with pytest.raises(RuntimeError):
         batches.maintain_batch_table(spark, table)
+    monkeypatch.undo()
     assert as_multiset(spark.table(table).collect()) == before
+    assert batches.load_raw_batches(spark, _few_batches(spark, sf0001), table) == []
 
 
 def test_a_month_loaded_again_only_changes_its_stamps(spark, sf0001):

@@ -24,6 +24,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -251,6 +252,25 @@ def replace_rows(df: DataFrame, name: str, condition: Column) -> None:
     replace_table(others.unionByName(new), name, bucket_by=bucket_spec(spark, name), options=table_options(spark, name))
 
 
+def renew_rows(df: DataFrame, name: str, keys: Sequence[str]) -> None:
+    """Put the rows of ``df`` in place of those of ``name`` with equal ``keys``; other rows stay.
+
+    Null keys are equal here, so a row without a name is renewed like any other.
+    ``df`` has one row per key.
+    """
+    spark = df.sparkSession
+    name = name.lower()
+    table = spark.table(name)
+    new = align_to_schema(df, table.schema, allow_extra=False)
+    if uses_own_catalog(spark, name):
+        same = reduce(lambda a, b: a & b, [F.col(f"{name}.{k}").eqNullSafe(F.col(f"source.{k}")) for k in keys])
+        new.alias("source").mergeInto(name, same).whenMatched().updateAll().whenNotMatched().insertAll().merge()
+        return
+    same = reduce(lambda a, b: a & b, [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys])
+    others = table.alias("t").join(new.select(*keys).alias("s"), same, "left_anti")
+    replace_table(others.unionByName(new), name, bucket_spec(spark, name), table_options(spark, name))
+
+
 def _same_fields(a: T.DataType, b: T.DataType) -> bool:
     """Whether two types agree but for the order of fields."""
     if isinstance(a, T.StructType) and isinstance(b, T.StructType):
