@@ -59,3 +59,13 @@ def test_dedup_by_key_one_row_per_name(spark, sf0001):
     assert out.join(feed, cond, "left_anti").count() == 0
     stamped = feed_ops.stamp_processing_time(spark, sf0001)
     assert stamped.select("_processing_timestamp").distinct().count() == 1
+
+
+def test_quarantined_rows_reach_no_later_layer(spark, sf0001):
+    from tierline.plans.feed_ops import quarantine_invalid_rows
+
+    bad = quarantine_invalid_rows(spark, sf0001)
+    trusted = spark.table("trusted_vehicles.cars")
+    assert bad.count() > 0 and trusted.count() > 0
+    assert trusted.where("_validation_status <> 'VALID'").count() == 0
+    assert trusted.join(bad, "record_id").count() == 0

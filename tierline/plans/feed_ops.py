@@ -12,7 +12,7 @@ from tierline.operators.clean import dedup, parse_measures as parse_measure_colu
 from tierline.operators.combine import union_by_name as stack_by_name
 from tierline.operators.quality import flag_missing, run_start, stamp
 from tierline.plans import reference_sql as _r
-from tierline.plans.layers import raw_cars
+from tierline.plans.layers import raw_cars, run_trusted
 from tierline.sinks.tables import write_table
 from tierline.sources.feeds import read_feed
 
@@ -61,13 +61,13 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The raw frame is computed once and split by two filters over the same
     written table, so each row lands in exactly one side.  The VALID side is
-    written to ``raw_vehicles.cars_valid`` for the next layer.  Returns the
-    quarantine.
+    written to ``raw_vehicles.cars_valid``, from which the trusted cars are built.
+    Returns the quarantine.
     """
     raw = raw_cars(spark, data_dir)
     invalid = raw.where(F.col(STATUS_COLUMN) == "INVALID")
     valid = raw.where(F.col(STATUS_COLUMN) == "VALID")
-    write_table(valid, "raw_vehicles.cars_valid")
+    run_trusted(spark, "car", source=write_table(valid, "raw_vehicles.cars_valid"))
     table = write_table(
         invalid.select("record_id", "name", "type", DETAILS_COLUMN), "raw_vehicles.cars_quarantine"
     )
