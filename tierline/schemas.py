@@ -46,6 +46,15 @@ BIKE_FEED = T.StructType(
     + _FEED_TAIL
 )
 
+# Records of whole-file JSON documents.  Fields that are numbers in some files and text in others are text.
+CAR_DOCUMENT = T.StructType(
+    _strings("brand", "cc")
+    + [_dimensions("height_mm", "length_mm", "width_mm")]
+    + _strings("emission_norm")
+    + [_FEATURES]
+    + _strings("mileage", "name", "power", "seats", "type", "_corrupt_record")
+)
+
 LANDING_FILES = T.StructType(
     [
         T.StructField("file_path", T.StringType()),
