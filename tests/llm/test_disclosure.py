@@ -75,6 +75,34 @@ def test_revealing_terms_go_from_all_texts(spark):
     assert all(rows[s].sanitised == texts[s] for s in range(7, 300))
 
 
+def test_one_text_that_repeats_its_number_reveals_nothing(spark):
+    texts = [prose(s, 60) for s in range(300)]
+    texts[0] += " Chverber +1 555 010 0142 or again +1 555 010 0142 says Chverber"
+    for s in range(1, 30):
+        texts[s] += " Chverber"
+    # Near copies of one text: a word at the end tells them apart.
+    texts += [f"{prose(999, 80)} Hapaxo +1 555 010 0177 {prose(998, 80)} copy{s}" for s in range(40)]
+    rows = {r.doc_id: r for r in with_personal_data(table(spark, texts)).collect()}
+    assert not any(x.kind in ("term", "removed") for r in rows.values() for x in r.spans)
+
+
+def test_words_met_by_chance_stay_whatever_the_size(spark):
+    for size in (200, 2000):
+        texts = [prose(s, 40, 5000) for s in range(size)]
+        for s in range(2):
+            texts[s] += " harbour +1 555 010 0142"
+        for s in range(2, 12):
+            texts[s] += " harbour"
+        rows = with_personal_data(table(spark, texts)).collect()
+        assert all("harbour" in r.sanitised for r in rows if r.doc_id < 12)
+
+
+def test_existing_columns_are_replaced(spark):
+    docs = table(spark, ["a@b.cc"]).selectExpr("*", "1 as spans", "2 as sanitised")
+    row = with_personal_data(docs).first()
+    assert len(row) == 7 and row.sanitised == "[EMAIL]"
+
+
 def test_odd_rows(spark, no_docs):
     texts = [*ODD_TEXTS, "1" * 60_000, "a@b.cc", "a." * 30_000 + "@", "日本 a@b.cc 日本"]
     rows = {r.doc_id: r for r in with_personal_data(table(spark, texts)).collect()}

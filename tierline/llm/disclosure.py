@@ -4,11 +4,14 @@ Addresses and numbers are found by their form.  A text can still reveal them by
 beside them, such as a name that always stands near one phone number.  The corpus tells
 which: a term near an entity discloses as much of it as their pointwise mutual
 information, and the entity's whole information content is what it discloses at most
-(Sanchez & Batet, 2013).  Each place where they meet is judged by all the others, so a
-word that stands beside a number once tells nothing.  A term counts by the entity it
-discloses most, and wherever it stands: a name leads to a number also in texts that leave
-the number out.  Terms above a threshold are generalised to a placeholder, those
-that nearly identify the entity are removed.
+(Sanchez & Batet, 2013).  Texts are what is counted: a text that repeats its own number is
+one meeting, and near copies of a text share the weight of one.  Each meeting is judged by
+all the others, so a word that stands beside a number in one text tells nothing.  A term
+must also lead to the entity more often than not: ordinary words that happen to stand
+beside a number a few times stay.  A term counts by the entity it discloses most, and
+wherever it stands: a name leads to a number also in texts that leave the number out.
+Terms above a threshold are generalised to a placeholder, those that nearly identify the
+entity are removed.
 
 What terms disclose is kept as sorted hash arrays in the shared folder, so no task holds
 the whole table and texts are never shuffled.
@@ -21,20 +24,26 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tierline.llm.shared_files import SortedTable, new_shared_dir, write_array
-from tierline.llm.text import MARKS_APART, mix, utf8, word_batches, words
+from tierline.llm.shared_files import SortedTable, new_shared_dir, write_sorted
+from tierline.llm.text import MARKS_APART, Words, mix, utf8, word_batches, words
+from tierline.workspace import new_dir
 
 KINDS = ("email", "ip", "card", "phone")
 #: Words before and after an entity that count as near it.
 NEAR = 8
 #: Share of an entity's information from which a term is generalised, and from which it is removed.
 GENERALISE, REMOVE = 0.6, 0.9
+#: Share of a term's texts that must hold the entity near it.
+LIKELY = 0.5
+#: Words in a shingle; marks of a text, and smallest shingle hashes that make a mark.  Texts that have four
+#: fifths of their shingles in common share a mark with chance 0.985, those with a tenth with 0.0008.
+SHINGLE, MARKS, ROWS = 5, 8, 4
+_FACTORS = mix(np.arange(1, MARKS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -92,8 +101,8 @@ def _identity(kind: str, text: str) -> np.uint64:
     return np.frombuffer(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), np.uint64)[0]
 
 
-def terms_nearby(text: str, found: list[tuple[str, int, int]]) -> tuple[np.ndarray, ...]:
-    """Hashes of entity, term and place for the terms within ``NEAR`` words of each entity, entities themselves left out."""
+def terms_nearby(text: str, found: list[tuple[str, int, int]]) -> np.ndarray:
+    """Distinct pairs (columns) of entity and term within ``NEAR`` words of it, entities themselves left out."""
     data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
     chars = np.flatnonzero((data & 0xC0) != 0x80)  # where each code point starts
     bounds = np.append(chars, len(data))
@@ -106,11 +115,33 @@ def terms_nearby(text: str, found: list[tuple[str, int, int]]) -> tuple[np.ndarr
     for (kind, a, b), (first, last) in zip(found, spans, strict=True):
         i, j = np.searchsorted(w.end, first, side="right"), np.searchsorted(w.start, last)
         near = np.arange(max(0, i - NEAR), min(len(w.key), j + NEAR))
-        place = np.sum(mix(w.key[near[(near < i) | (near >= j)]]), dtype=np.uint64)
-        near = near[term[near]]
-        same = np.ones(len(near), np.uint64)
-        out.append((_identity(kind, text[a:b]) * same, w.key[near], place * same))
-    return tuple(map(np.concatenate, zip(*out, strict=True)))
+        near = w.key[near[term[near]]]
+        out.append(np.stack([np.full(len(near), _identity(kind, text[a:b])), near]))
+    return np.unique(np.concatenate(out, axis=1), axis=1)
+
+
+def text_marks(found: Words) -> np.ndarray:
+    """``MARKS`` hashes for each text (row); near copies share at least one (MinHash in bands)."""
+    n = len(found.key)
+    left = np.repeat(found.first[1:], np.diff(found.first)) - np.arange(n)  # words to the end of the text
+    shingle = np.zeros(n, np.uint64)
+    for k in range(SHINGLE):
+        following = np.zeros(n, np.uint64)
+        following[: max(0, n - k)] = found.key[k:]
+        shingle = mix(shingle + np.where(left > k, following, np.uint64(k + 1)))
+    marks = np.zeros((len(found.first) - 1, MARKS), np.uint64)
+    some = np.diff(found.first) > 0
+    if n:
+        for j, factor in enumerate(_FACTORS):
+            least = np.minimum.reduceat(shingle * factor, found.first[:-1][some])
+            marks[some, j // ROWS] = mix(marks[some, j // ROWS] + least + factor)
+    return marks
+
+
+def _weights(found: Words, copies: SortedTable) -> np.ndarray:
+    """Weight of each text, so that near copies have about that of one text together."""
+    marks = text_marks(found)
+    return 1 / np.maximum(copies.find(marks.ravel()).reshape(marks.shape).max(axis=1, initial=1), 1)
 
 
 def learn_disclosure(docs: DataFrame, text: str) -> tuple[str, int]:
@@ -119,56 +150,54 @@ def learn_disclosure(docs: DataFrame, text: str) -> tuple[str, int]:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = new_shared_dir(spark, "disclosure")
 
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [terms_nearby(t, found) for t in map(_value, batch.column(0)) if (found := entities(t))]
-            columns = map(np.concatenate, zip(*rows, strict=True)) if rows else [np.zeros(0, np.uint64)] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=["entity", "term", "place"])
+            for _, _, w in word_batches(batch.column(0), MARKS_APART):
+                yield pa.RecordBatch.from_arrays([pa.array(text_marks(w).ravel().view(np.int64))], names=["mark"])
 
-    def frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        copies = SortedTable(folder, parts, "marks", "copies", np.int64)
         for batch in batches:
-            seen = []
-            for _, _, w in word_batches(batch.column(0), MARKS_APART):
-                owner = np.repeat(np.arange(len(w.first) - 1), np.diff(w.first))
+            column = batch.column(0)
+            for first, last, w in word_batches(column, MARKS_APART):
+                weight = _weights(w, copies)
+                owner = np.repeat(np.arange(last - first), np.diff(w.first))
                 _, once = np.unique(mix(w.key + mix(owner.astype(np.uint64))), return_index=True)
-                seen.append(w.key[once])
-            terms, count = np.unique(np.concatenate(seen) if seen else np.zeros(0, np.uint64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(count)], names=["term", "texts"])
-
-    places = docs.select(text).mapInArrow(near, "entity long, term long, place long").distinct()
-    pairs = places.groupBy("entity", "term").agg(F.count("*").alias("both"))
-    known = places.select("entity", "place").distinct().groupBy("entity").agg(F.count("*").alias("entities"))
-    terms = docs.select(text).mapInArrow(frequency, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
+                terms, at = np.unique(w.key[once], return_inverse=True)
+                yield _observed(None, terms, np.bincount(at, weight[owner[once]], len(terms)))
+                for row in range(first, last):
+                    raw = column[row].as_py() or ""
+                    if found := entities(raw):
+                        own = np.unique([_identity(kind, raw[a:b]) for kind, a, b in found])
+                        pairs = terms_nearby(raw, found)
+                        yield _observed(own, None, np.full(len(own), weight[row - first]))
+                        yield _observed(*pairs, np.full(pairs.shape[1], weight[row - first]))
+
+    marks = docs.select(text).mapInArrow(mark, "mark long").groupBy("mark").count()
+    write_sorted(marks.where("count > 1"), folder, parts, "marks", "copies", np.int64)
+    path = new_dir(spark, "disclosure-counts")
+    seen = docs.select(text).mapInArrow(observe, "entity long, term long, texts double")
+    seen.groupBy("entity", "term").agg(F.sum("texts").alias("texts")).write.parquet(path)
+    seen = spark.read.parquet(path)
+    terms = seen.where("entity is null").select("term", "texts")
+    known = seen.where("term is null").select("entity", F.col("texts").alias("entities"))
+    pairs = seen.where("entity is not null and term is not null").withColumnRenamed("texts", "both")
     total = F.lit(float(max(2, docs.count())))
     information = F.log(total / F.col("entities"))
-    # How likely the entity is beside the term, from all places but the one judged and one more at the
-    # entity's usual rate.  A single place thus gives 0 at most, and such pairs need no join.
+    # How likely the entity is beside the term, from all texts but the one judged and one more at the
+    # entity's usual rate.  A single text thus gives 0 at most, and such pairs need no join.
     usual = F.col("entities") / total
     likely = (F.col("both") - 1 + usual) / F.greatest("texts", "both")
     share = F.when(information > 0, F.least(F.log(likely / usual) / information, F.lit(1.0)))
-    risky = pairs.where("both > 1").join(known, "entity").join(terms, "term").groupBy("term").agg(F.max(share).alias("share"))
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            term = batch.column(0).to_numpy().view(np.uint64)
-            part = (term >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *batch.columns], names=["part", "term", "share"])
-
-    def write(rows: pd.DataFrame) -> pd.DataFrame:
-        term = rows["term"].to_numpy().view(np.uint64)
-        order = np.argsort(term)
-        write_array(f"{folder}/terms-{rows['part'].iloc[0]}", term[order])
-        write_array(f"{folder}/shares-{rows['part'].iloc[0]}", rows["share"].to_numpy(np.float32)[order])
-        return pd.DataFrame({"rows": [len(rows)]})
-
-    risky.where(F.col("share") >= GENERALISE).mapInArrow(keyed, "part int, term long, share double").groupBy(
-        "part"
-    ).applyInPandas(write, "rows long").agg(F.sum("rows")).collect()
+    met = pairs.where("both > 1.5").join(known, "entity").join(terms, "term").where(likely >= LIKELY)
+    risky = met.groupBy("term").agg(F.max(share).alias("share")).where(F.col("share") >= GENERALISE)
+    write_sorted(risky, folder, parts, "terms", "shares", np.float32)
     return folder, parts
 
 
-def _value(text: pa.Scalar) -> str:
-    return text.as_py() or ""
+def _observed(entity: np.ndarray | None, term: np.ndarray | None, texts: np.ndarray) -> pa.RecordBatch:
+    keys = [pa.nulls(len(texts), pa.int64()) if k is None else pa.array(k.view(np.int64)) for k in (entity, term)]
+    return pa.RecordBatch.from_arrays([*keys, pa.array(texts, pa.float64())], names=["entity", "term", "texts"])
 
 
 def revealing_terms(
@@ -204,7 +233,9 @@ def with_personal_data(
 
     Kinds are email, ip, card and phone, then ``term`` (generalised) and ``removed`` for
     terms that disclose one of them, in whatever text they stand.  A null text has no spans and stays null.
+    Repeated rows each get the same result.  Columns of ``docs`` with the names of the new ones are replaced.
     """
+    docs = docs.drop(*{spans_out, text_out} - {text})
     folder, parts = learn_disclosure(docs, text)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 

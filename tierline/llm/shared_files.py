@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierline.workspace import new_dir
 
@@ -58,6 +62,27 @@ def range_starts(parts: int) -> np.ndarray:
     return np.array([-(-(p << 32) // parts) << 32 for p in range(parts)], np.uint64)
 
 
+def write_sorted(rows: DataFrame, folder: str, parts: int, keys: str, values: str, dtype: type) -> None:
+    """Write ``rows`` (a distinct 64-bit key, a value) as the arrays of a ``SortedTable``, one task a range of keys."""
+
+    def ranged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = batch.column(0).to_numpy().view(np.uint64)
+            part = np.searchsorted(range_starts(parts), key, side="right") - 1
+            columns = [pa.array(part.astype(np.int32)), batch.column(0), batch.column(1).cast(pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["part", "key", "value"])
+
+    def write(group: pd.DataFrame) -> pd.DataFrame:
+        key = group["key"].to_numpy().view(np.uint64)
+        order = np.argsort(key)
+        write_array(f"{folder}/{keys}-{group['part'].iloc[0]}", key[order])
+        write_array(f"{folder}/{values}-{group['part'].iloc[0]}", group["value"].to_numpy().astype(dtype)[order])
+        return pd.DataFrame({"rows": [len(group)]})
+
+    ranges = rows.mapInArrow(ranged, "part int, key long, value double").groupBy("part")
+    ranges.applyInPandas(write, "rows long").agg(F.sum("rows")).collect()
+
+
 class SortedTable:
     """A hash table of sorted keys and their values, written range by range and mapped into memory."""
 
