@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tierline.llm import vector_join
-from tierline.llm.vector_join import cell_plan, collision_rule, count_collisions, vector_links
+from tierline.llm.vector_join import cell_plan, collision_rule, count_collisions, vector_links, verify
 
 VECTORS = "vec_id long, embedding array<float>, label int"
 
@@ -55,6 +55,38 @@ def test_collisions_are_members_in_the_window(members):
     assert (count_collisions(left, right, 0.75) == counts).all()
 
 
+def test_only_candidates_are_verified():
+    draw = np.random.default_rng(6)
+    v = draw.normal(size=(50, 8))
+    v /= np.linalg.norm(v, axis=1)[:, None]
+    candidates = draw.random((50, 50)) < 0.3
+    wanted = candidates & (v @ v.T >= 0.4)
+    verify(candidates, v, v, 0.4)
+    assert (candidates == wanted).all()
+
+
+def test_cells_of_a_large_label_keep_the_recall():
+    """Near pairs of one label of 20 million vectors: how many share a cell in any table and enough windows."""
+    plan = depth, tables = cell_plan(20_000_000, 0.9999)
+    assert depth > 0, plan
+    draw = np.random.default_rng(7)
+    a = draw.normal(size=(2000, 64))
+    a /= np.linalg.norm(a, axis=1)[:, None]
+    off = draw.normal(size=a.shape)
+    off -= (off * a).sum(axis=1)[:, None] * a
+    off /= np.linalg.norm(off, axis=1)[:, None]
+    b = 0.93 * a + np.sqrt(1 - 0.93**2) * off  # at the threshold, where recall is lowest
+    width = vector_join.CELL_WIDTH * np.sqrt(2 - 2 * 0.93)
+    along = vector_join._directions(64, depth * tables, 1)
+    shift = vector_join._directions(1, depth * tables, 2)[0] * 10
+    same = np.floor(a @ along / width + shift) == np.floor(b @ along / width + shift)
+    met = same.reshape(len(a), tables, depth).all(axis=2).any(axis=1)
+    window, least = collision_rule(0.93, 0.9999)
+    along = vector_join._directions(64, vector_join.PROJECTIONS, 3)
+    counted = (np.abs(a @ along - b @ along) <= window).sum(axis=1) >= least
+    assert (met & counted).mean() >= 0.99
+
+
 def test_cells_reach_far_fewer_vectors_in_large_labels():
     for largest in (5_000, 10**6, 10**9):
         depth, tables = cell_plan(largest, 0.9999)

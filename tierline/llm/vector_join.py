@@ -89,6 +89,14 @@ def count_collisions(left: np.ndarray, right: np.ndarray, window: float) -> np.n
     return counts
 
 
+def verify(candidates: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float) -> None:
+    """Clear the candidates whose cosine is below ``threshold``; no other pair's cosine is computed."""
+    for i in np.flatnonzero(candidates.any(axis=1)):
+        some = np.flatnonzero(candidates[i])
+        # einsum adds up in one order for every pair, so both directions of a pair agree.
+        candidates[i, some] = np.einsum("ij,j->i", right[some], left[i]) >= threshold
+
+
 def vector_links(
     vectors: DataFrame,
     key: str = "vec_id",
@@ -150,10 +158,10 @@ def vector_links(
         v = np.stack([np.frombuffer(x, np.float64) for x in group["vector"]])
         along = v @ _directions(v.shape[1], PROJECTIONS, 3)
         linked = count_collisions(along[left], along[right], window) >= least
-        linked &= v[left] @ v[right].T >= threshold
         cells = np.stack(group["cells"].to_numpy())
         for earlier in range(int(group["table"].iloc[0])):  # a pair counts in the first table that has it in one cell
             linked &= cells[left, earlier][:, None] != cells[right, earlier]
+        verify(linked, v[left], v[right], threshold)
         return linked
 
     path = new_dir(spark, "vector-links")
