@@ -43,6 +43,8 @@ def test_odd_rows(spark, odd_docs, no_docs, score, out):
         rows = score(odd_docs.withColumn("label", F.lit("extra")), labels).collect()
         assert len(rows) == odd_docs.count() and all(0 <= r[out] <= 1 for r in rows)
         assert score(no_docs, labels).count() == 0
+    again = score(odd_docs.withColumn(out, F.lit("old")), none).collect()
+    assert len(again[0]) == len(odd_docs.columns) + 1 and all(0 <= r[out] <= 1 for r in again)
 
 
 def test_folding_and_exceptions():

@@ -160,7 +160,11 @@ def with_quality(
 
     Word vectors come from all texts, the labels of one fold are never looked at.  A null or
     empty text is scored like any other: its vector is zero.
+
+    Equal texts have equal scores; a column of ``docs`` named ``out`` is replaced.
     """
+    if out not in (key, text):
+        docs = docs.drop(out)
     vectors = word_vectors(docs, text)
     sample = labelled_sample(docs, labels, key, text, "quality", folds, fold)
 

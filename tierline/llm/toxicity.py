@@ -205,7 +205,11 @@ def with_toxicity(
     """Adds ``out``, the probability that ``labels.toxic`` is 1, to all columns of ``docs``.
 
     The labels of one fold are never looked at.  A null or empty text has no matches and a low score.
+
+    Equal texts have equal scores; a column of ``docs`` named ``out`` is replaced.
     """
+    if out not in (key, text):
+        docs = docs.drop(out)
     lexicon = learn_lexicon(labelled_sample(docs, labels, key, text, "toxic", folds, fold))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
