@@ -42,6 +42,16 @@ def test_append_keeps_every_row_once(spark, sf0001):
     assert batches.load_raw_batches(spark, read_feed(spark, sf0001, "car")) == []
 
 
+def test_a_load_takes_few_jobs_however_many_batches_it_has(spark, sf0001):
+    feed, table = read_feed(spark, sf0001, "car"), "raw_vehicles.cars_in_many_batches"
+    batches.create_batch_table(spark, table)
+    spark.sparkContext.setJobGroup("many-batches", "")
+    written = batches.load_raw_batches(spark, feed, table)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert written == sorted(r[0] for r in feed.select("batch_id").distinct().collect()) and len(written) > 100
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("many-batches")) < 50
+
+
 def test_rows_streamed_into_the_table_make_no_batch_count_as_loaded(spark, sf0001):
     feed, table = _few_batches(spark, sf0001), "raw_vehicles.cars_streamed_and_loaded"
     batches.create_batch_table(spark, table)

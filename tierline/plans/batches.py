@@ -1,14 +1,13 @@
 """Batch-by-batch loads of the raw and trusted car tables.
 
 **Appending raw batches.**  Ingest batches are appended to ``raw_vehicles.cars``
-in ascending ``batch_id``, each by a write job of its own and stamped with the
-time that write started.  The landing rows are first split by batch, so that a
-batch costs the same however large the feed is, and a few batches are written
-at once.  A finished write lies in a hidden folder until it is renamed to
-``batch=<id>`` under the table, in batch order.  That one step both shows the
-rows and records the batch as loaded, so a run that stopped at any point is
-simply started again.  Rows that came into the table in other ways, such as a
-stream, count for no batch.
+in ascending ``batch_id``, each stamped with the time its write started.  A write
+job takes many neighbouring batches and gives each a folder of its own, so a load
+costs what its rows cost, however many batches they came in.  The finished folders
+lie in a hidden place until they are renamed to ``batch=<id>`` under the
+table, one by one and in batch order.  That one step both shows a batch's rows and
+records it as loaded, so a run that stopped at any point is simply started again.
+Rows that came into the table in other ways, such as a stream, count for no batch.
 
 **Maintenance.**  Many small batches leave many small files.
 :func:`maintain_batch_table` merges them into a new version of the table, which
@@ -28,9 +27,7 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,13 +49,12 @@ from tierline.sinks.tables import (
     table_property,
 )
 from tierline.sources.feeds import read_feed
-from tierline.sources.files import read_files
 from tierline.workspace import new_dir
 
 BATCH_FOLDER = "batch"
 LOADED_BATCHES = "tierline.loaded_batches"
-#: Batches written at once.
-WRITERS = 16
+#: Write jobs that a load is divided into; a stop loses only the work of the one under way.
+WRITE_JOBS = 4
 
 
 def raw_schema(spark: SparkSession):
@@ -79,19 +75,6 @@ def loaded_batches(spark: SparkSession, table: str) -> set[int]:
     return ids.union(*(range(first, last + 1) for first, last in ranges))
 
 
-def split_batches(landing: DataFrame) -> dict[int, str]:
-    """Write the landing rows into one folder per batch, in one pass; returns the folders by batch id.
-
-    The rows are dealt out by batch; Spark divides a batch that is too large for one task.
-    """
-    spark = landing.sparkSession
-    path = new_dir(spark, "landing-batches")
-    dealt = landing.withColumn(BATCH_FOLDER, F.col("batch_id")).hint("rebalance", BATCH_FOLDER)
-    dealt.write.partitionBy(BATCH_FOLDER).parquet(path)
-    folders = [f for f in subfolders(spark, path) if f.startswith(f"{BATCH_FOLDER}=")]
-    return {int(f.partition("=")[2]): f"{path}/{f}" for f in folders}
-
-
 def load_raw_batches(
     spark: SparkSession,
     landing: DataFrame,
@@ -102,32 +85,32 @@ def load_raw_batches(
 
     Requires the table (see :func:`create_batch_table`).  Batches already loaded
     are skipped, so the call can be repeated after any stop.  ``build`` makes the
-    table's rows from those of a batch and the start of its write.  Returns the
+    table's rows from those of some batches and the start of their write.  Returns the
     batch ids written.
     """
     if not table_exists(spark, table):
         raise TableNotFound(f"cannot append to {table}: table does not exist")
     done = loaded_batches(spark, table)
-    sources = split_batches(landing)
-    pending = sorted(set(sources) - done)
+    pending = sorted({row[0] for row in landing.select("batch_id").distinct().collect()} - done)
     location = table_location(spark, table)
     hidden = f"{location}/_writing-{uuid.uuid4().hex}"
-
-    def write(batch_id: int, at: dt.datetime) -> None:
-        rows = read_files(spark, sources[batch_id], schema=landing.schema)
-        build(rows, at).write.parquet(f"{hidden}/{batch_id}")
-
+    written: list[int] = []
+    size = -(-len(pending) // WRITE_JOBS)
     try:
-        with ThreadPoolExecutor(WRITERS) as pool:
-            for i in range(0, len(pending), WRITERS):
-                writes = [(b, pool.submit(inheritable_thread_target(spark)(write), b, run_start())) for b in pending[i : i + WRITERS]]
-                for batch_id, write_job in writes:
-                    write_job.result()
-                    move_folder(spark, f"{hidden}/{batch_id}", f"{location}/{BATCH_FOLDER}={batch_id}")
+        while pending[len(written) :]:
+            ids = pending[len(written) : len(written) + size]
+            rows = landing.where(F.col("batch_id").between(ids[0], ids[-1]) & F.col("batch_id").isin(ids))
+            # The rows are dealt out by batch; Spark divides a batch that is too large for one task.
+            dealt = build(rows, run_start()).withColumn(BATCH_FOLDER, F.col("batch_id")).hint("rebalance", BATCH_FOLDER)
+            dealt.write.mode("append").partitionBy(BATCH_FOLDER).parquet(hidden)
+            for batch_id in ids:
+                name = f"{BATCH_FOLDER}={batch_id}"
+                move_folder(spark, f"{hidden}/{name}", f"{location}/{name}")
+                written.append(batch_id)
     finally:
         remove_folder(spark, hidden)
         spark.catalog.refreshTable(table)
-    return pending
+    return written
 
 
 def append_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
