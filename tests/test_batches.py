@@ -52,6 +52,23 @@ def test_a_load_takes_few_jobs_however_many_batches_it_has(spark, sf0001):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("many-batches")) < 50
 
 
+def test_a_stopped_load_keeps_what_it_had_appended(spark, sf0001):
+    feed, table = _few_batches(spark, sf0001), "raw_vehicles.cars_stopped"
+    last = feed.agg(F.max("batch_id")).first()[0]
+    batches.create_batch_table(spark, table)
+
+    def stopping(rows, at):
+        broken = F.when(F.col("batch_id") == last, F.raise_error(F.lit("stopped"))).otherwise(F.col("name"))
+        return build_raw(rows.withColumn("name", broken), at)
+
+    with pytest.raises(Exception, match="stopped"):
+        batches.load_raw_batches(spark, feed, table, stopping)
+    kept = batches.loaded_batches(spark, table)
+    assert kept and last not in kept
+    assert not kept & set(batches.load_raw_batches(spark, feed, table))
+    assert _table_rows(spark.table(table), feed.columns) == as_multiset(feed.collect())
+
+
 def test_rows_streamed_into_the_table_make_no_batch_count_as_loaded(spark, sf0001):
     feed, table = _few_batches(spark, sf0001), "raw_vehicles.cars_streamed_and_loaded"
     batches.create_batch_table(spark, table)
