@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from collections import Counter
 
@@ -14,6 +15,7 @@ from tierline.operators.gaps import consecutive_gaps
 from tierline.operators.latest import latest_per_key
 from tierline.operators.quality import flag_missing, stamp
 from tierline.operators.similarity import connected_components, deletion_variants, similar_pairs
+from tierline.plans.quality import row_digest
 
 
 def rows(df):
@@ -177,3 +179,14 @@ def test_connected_components_match_union_find(spark):
     nodes = {x for e in edges if e[0] != e[1] for x in e}
     expected = {n: min(m for m in nodes if find(m) == find(n)) for n in nodes}
     assert got == expected
+
+
+def test_only_equal_rows_share_a_digest(spark):
+    kinds = "a string, b string, c array<string>, d struct<x:long,y:long>, t timestamp"
+    row = ["v", None, ["p", "q"], (1, None), dt.datetime(2024, 1, 1, microsecond=1)]
+    others = [(0, None), (0, ""), (1, "v"), (2, ["p", None]), (2, ["p,q"]), (2, None), (3, None), (3, (None, 1))]
+    others += [(4, dt.datetime(2024, 1, 1)), (4, None)]
+    rows = [row, row, *([*row[:i], value, *row[i + 1 :]] for i, value in others), [None, "v", *row[2:]]]
+    df = spark.createDataFrame([tuple(r) for r in rows], kinds)
+    digests = [bytes(r[0]) for r in df.select(row_digest(df)).collect()]
+    assert digests[0] == digests[1] and len(set(digests)) == len(rows) - 1

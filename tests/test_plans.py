@@ -38,6 +38,12 @@ def test_reports_prune_columns(spark, sf0001):
     assert read_schemas and all("description" not in s and "features" not in s for s in read_schemas)
 
 
+def test_redelivered_rows_are_not_shuffled_whole(spark, sf0001):
+    text = plan_text(quality.exact_redeliveries(spark, sf0001))
+    sent = [line for line in text.splitlines() if "Exchange" in line]
+    assert sent and all("hashpartitioning(record_id" in line for line in sent) and "Join" not in text
+
+
 def test_filters_reach_the_scan(spark, sf0001):
     df = read_feed(spark, sf0001, "car").where(F.col("batch_id") == 3).select("record_id")
     assert "PushedFilters: [IsNotNull(batch_id), EqualTo(batch_id,3)]" in plan_text(df)

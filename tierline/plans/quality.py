@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierline import schemas
 from tierline.functions.measures import digit_pattern, first_number
@@ -139,43 +140,28 @@ def daily_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of all columns of a row; only rows that are equal in every column, nulls included, share it."""
+    exact = [F.unix_micros(f.name).alias(f.name) if f.dataType == T.TimestampType() else F.col(f.name) for f in df.schema]
+    return F.unhex(F.sha2(F.to_json(F.struct(*exact), {"ignoreNullFields": "false"}), 256))
+
+
 def exact_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records delivered two or more times, and whether all copies are equal in every column.
 
-    Rows are not shuffled whole.  First, per record, the copies and the
-    smallest and largest 64-bit hash of the whole row are aggregated: only ids
-    and hashes cross the network.  Copies with different hashes certainly
-    differ.  For records whose hashes all agree (almost every repeated record),
-    equality is then confirmed exactly and null-safely by comparing the
-    smallest and largest whole row, over just those records' rows.
+    Rows are compared by a digest of all their columns, so only ids and digests cross
+    the network, and equal copies are counted before they do.
     """
     from tierline.sources.feeds import read_feed
 
     parts = []
     for feed in ("car", "bike"):
         df = read_feed(spark, data_dir, feed)
-        row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-        per_record = (
-            df.groupBy("record_id")
-            .agg(F.count(F.lit(1)).alias("copies"), F.min(row_hash).alias("_hmin"), F.max(row_hash).alias("_hmax"))
-            .where(F.col("copies") >= 2)
-        )
-        same_hash = per_record.where(F.col("_hmin") == F.col("_hmax")).select("record_id")
-        row = F.struct(*df.columns)
-        # Derived and usually small: adaptive execution broadcasts it from its measured size.
-        confirmed = (
-            df.join(same_hash, ["record_id"], "left_semi")
-            .groupBy("record_id")
-            .agg(F.min(row).eqNullSafe(F.max(row)).alias("_equal"))
-        )
-        parts.append(
-            per_record.join(confirmed, "record_id", "left").select(
-                F.lit(feed).alias("feed"),
-                "record_id",
-                "copies",
-                F.coalesce(F.col("_equal"), F.lit(False)).alias("identical"),
-            )
+        rows = df.select("record_id", row_digest(df).alias("_digest"))
+        per_record = rows.groupBy("record_id").agg(
+            F.count(F.lit(1)).alias("copies"), (F.count_distinct("_digest") == 1).alias("identical")
         )
+        parts.append(per_record.where(F.col("copies") >= 2).select(F.lit(feed).alias("feed"), "record_id", "copies", "identical"))
     return parts[0].unionByName(parts[1])
 
 
