@@ -54,6 +54,24 @@ def test_dense_places_outliers_and_rare_groups(spark):
     assert nearest_of_other_groups(frame.where("false"), ["b"], "i", "g", MEASURES).count() == 0
 
 
+def test_many_small_boxes_give_exact_neighbours(spark):
+    draw = random.Random(5)
+    points = {}
+    for i in range(900):
+        place = [draw.gauss(0, 1), draw.choice([0.0, 1.0]), draw.expovariate(1)]
+        points["a", i] = ("rare" if i % 300 == 0 else draw.choice(["x", "y"]) if i % 2 else "x", place)
+    points |= {("b", i): ("x" if i % 200 else "rare", [draw.random() for _ in MEASURES]) for i in range(600)}
+    rows = [(b, i, g, *p) for (b, i), (g, p) in points.items()]
+    frame = spark.createDataFrame(rows, "b string, i long, g string, x double, y double, z double")
+    found = defaultdict(list)
+    for r in nearest_of_other_groups(frame, ["b"], "i", "g", MEASURES, box_points=20).collect():
+        found[r.b, r.i].append((r["rank"], r.neighbour, r.distance))
+    check(points, found)
+    for (block, i), (group, place) in points.items():
+        exact = sorted(math.dist(place, p) for (b, _), (g, p) in points.items() if b == block and g != group)[:5]
+        assert [d for _, _, d in sorted(found[block, i])] == pytest.approx(exact, abs=1e-9)
+
+
 def test_competing_vehicles(spark):
     path = os.path.join(data_root(), "sf0.01")
     found = defaultdict(list)

@@ -78,8 +78,7 @@ def competing_vehicles(spark: SparkSession, data_dir: str, count: int = 5) -> Da
     """For each vehicle, the ``count`` most similar ones of other brands with the same type.
 
     Vehicles are alike by mileage, engine size and power, each in standard deviations of
-    the feed.  Those without a type, brand or measure take no part.  The distance at a rank
-    exceeds the exact one by less than a tenth (:mod:`tierline.operators.nearest`).
+    the feed.  Those without a type, brand or measure take no part.
     """
     measures = list(STANDARD_MEASURES)
     vehicles = golden_vehicle_records(spark, data_dir).dropna(subset=["type", "brand_id", *measures])
