@@ -55,6 +55,23 @@ def test_landing_json_of_bikes_has_a_corrupt_column(spark, tmp_path):
     assert "_corrupt_record" in raw.columns and raw.count() == 1
 
 
+def test_many_new_documents_are_listed_in_few_tasks(spark, tmp_path):
+    for i in range(80):
+        (tmp_path / f"{i}.json").write_text(f'{{"name": "Made up {i}"}}')
+    table, checkpoint = "raw_vehicles.many_documents", new_dir(spark, "ckpt")
+    jobs.prepare_table(spark, table, schemas.CAR_DOCUMENT)
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    with jobs.few_listing_tasks(spark):
+        query = jobs.start_landing_json(spark, str(tmp_path), schemas.CAR_DOCUMENT, table, checkpoint)
+        query.awaitTermination()
+    assert spark.conf.get(key) == before and spark.table(table).distinct().count() == 80
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    tasks = [tracker.getStageInfo(s).numTasks for s in stages]
+    assert tasks and max(tasks) <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_models_take_unseen_types_and_electric_cars(spark, sf0001, tmp_path):
     cars = read_feed(spark, sf0001, "car")
     one = cars.where("record_id % 5 = 0 and name is not null and cc is not null").limit(1)
