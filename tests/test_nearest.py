@@ -72,6 +72,18 @@ def test_many_small_boxes_give_exact_neighbours(spark):
         assert [d for _, _, d in sorted(found[block, i])] == pytest.approx(exact, abs=1e-9)
 
 
+def test_of_equally_near_points_the_smallest_keys_count(spark):
+    draw = random.Random(8)
+    points = {i: (draw.choice("xyz"), [float(draw.randrange(6)) for _ in MEASURES]) for i in range(500)}
+    frame = spark.createDataFrame([("a", i, g, *p) for i, (g, p) in points.items()], "b string, i long, g string, x double, y double, z double")
+    found = defaultdict(list)
+    for r in nearest_of_other_groups(frame, ["b"], "i", "g", MEASURES, box_points=30).orderBy("rank").collect():
+        found[r.i].append(r.neighbour)
+    for i, (group, place) in points.items():
+        others = [(sum((a - b) ** 2 for a, b in zip(place, p, strict=True)), j) for j, (g, p) in points.items() if g != group]
+        assert found[i] == [j for _, j in sorted(others)[:5]]
+
+
 def test_competing_vehicles(spark):
     path = os.path.join(data_root(), "sf0.01")
     found = defaultdict(list)

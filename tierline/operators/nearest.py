@@ -55,16 +55,15 @@ def _places(table: pa.Table, measures: Sequence[str]) -> np.ndarray:
     return np.column_stack([table[m].to_numpy() for m in measures])
 
 
-def _nearest(asked: np.ndarray, own: np.ndarray, there: np.ndarray, groups: np.ndarray, k: int):
-    """For some asked places at a time: their slice, the ``k`` nearest places of other groups and the distances."""
-    k = min(k, len(there))
+def _compare(asked: np.ndarray, own: np.ndarray, there: np.ndarray, groups: np.ndarray, k: int):
+    """For some asked places at a time: their slice, squared distances to all of other groups, and the ``k``-th of them."""
     step = max(1, DISTANCES // len(there))
     for start in range(0, len(asked), step):
         part = slice(start, start + step)
         squares = sum((asked[part, i, None] - there[None, :, i]) ** 2 for i in range(there.shape[1]))
         squares[own[part, None] == groups[None, :]] = np.inf
-        best = np.argpartition(squares, k - 1, axis=1)[:, :k]
-        yield part, best, np.sqrt(np.take_along_axis(squares, best, axis=1))
+        enough = len(there) >= k
+        yield part, squares, np.partition(squares, k - 1, axis=1)[:, k - 1] if enough else np.full(len(squares), np.inf)
 
 
 def nearest_of_other_groups(
@@ -79,8 +78,9 @@ def nearest_of_other_groups(
     """The ``k`` nearest points of other groups in the same block: ``block``, ``key``, ``rank``, ``neighbour``, ``distance``.
 
     ``key`` is unique in a block, and no column is null.  A point gets fewer rows only if
-    its block has fewer points of other groups.  Distances are exact.  The outlines of the
-    boxes, one row for each, pass through the Spark driver.
+    its block has fewer points of other groups.  Distances are exact; of equally near points
+    those with the smallest keys count.  The outlines of the boxes, one row for each, pass
+    through the Spark driver.
     """
     spark = points.sparkSession
 
@@ -122,8 +122,8 @@ def nearest_of_other_groups(
         asked = _places(table, measures)
         own, largest = _codes(table[group], boxes["of"])
         rows, targets, reaches = [], [], []
-        for part, _, distances in _nearest(asked, own, asked, own, k):
-            reach = distances.max(axis=1) if distances.shape[1] == k else np.full(len(distances), np.inf)
+        for part, _, last_square in _compare(asked, own, asked, own, k):
+            reach = np.sqrt(last_square)
             for start in range(0, len(reach), 256):
                 some = slice(start, start + 256)
                 at, mine = asked[part][some, None], own[part][some, None] == largest
@@ -148,11 +148,12 @@ def nearest_of_other_groups(
         if len(asking) and len(there):
             own, groups = _codes(asking[group], there[group])
             reach = asking["_reach"].to_numpy()
-            for part, best, distance in _nearest(_places(asking, measures), own, _places(there, measures), groups, k):
-                row, column = np.nonzero((distance <= reach[part, None]) & np.isfinite(distance))
+            for part, squares, last in _compare(_places(asking, measures), own, _places(there, measures), groups, k):
+                near = squares <= np.minimum(last, reach[part] ** 2)[:, None]  # equal distances at the end included
+                row, column = np.nonzero(near & np.isfinite(squares))
                 rows.append(row + part.start)
-                found.append(best[row, column])
-                distances.append(distance[row, column])
+                found.append(column)
+                distances.append(np.sqrt(squares[row, column]))
         answers = asking.select(place).take(np.concatenate(rows))
         answers = answers.append_column("distance", pa.array(np.concatenate(distances)))
         return answers.append_column("_keys", there["_keys"].take(np.concatenate(found)))
