@@ -6,7 +6,7 @@ import json
 from collections import Counter
 
 from tests.reference import as_multiset
-from tierline.plans.landing_json import append_documents, refine_landing_folders
+from tierline.plans.landing_json import append_document_batches, append_documents, refine_landing_folders
 from tierline.sinks.tables import append_evolving, replace_table
 from tierline.sources.files import read_landing_folder
 
@@ -62,6 +62,19 @@ def test_documents_batch_by_batch_equal_all_at_once(spark, tmp_path):
     assert as_multiset(spark.table(table).select(*want.columns).collect()) == as_multiset(want.collect())
 
 
+def test_many_folders_take_few_jobs(spark, tmp_path):
+    table = "raw_vehicles.documents_of_many_batches"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    for i in range(40):
+        _write(tmp_path / f"batch-{i}", [DOCUMENTS[i % 5]])
+    spark.sparkContext.setJobGroup("many-folders", "")
+    append_document_batches(spark, str(tmp_path), [f"batch-{i}" for i in range(40)], table)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("many-folders")) < 80
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    want = read_landing_folder(spark, str(tmp_path))
+    assert as_multiset(spark.table(table).select(*want.columns).collect()) == as_multiset(want.collect())
+
+
 def test_layers_with_tables_named_by_the_caller(spark, tmp_path):
     _write(tmp_path / "cars", DOCUMENTS)
     _write(tmp_path / "bikes", [[{"name": "A", "type": "Scooter", "rating": 4.5, "power": "8 bhp", "mileage": None, "cc": 99}], [{"name": None, "rating": "4.1/5"}]])

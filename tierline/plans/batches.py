@@ -26,7 +26,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +75,34 @@ def loaded_batches(spark: SparkSession, table: str) -> set[int]:
     return ids.union(*(range(first, last + 1) for first, last in ranges))
 
 
+def neighbours(batches: Sequence) -> Iterator[Sequence]:
+    """``batches`` in order, divided among the write jobs of a load."""
+    size = max(1, -(-len(batches) // WRITE_JOBS))
+    return (batches[i : i + size] for i in range(0, len(batches), size))
+
+
+def append_each(rows: DataFrame, by: str, batches: Sequence, table: str) -> None:
+    """Write the rows of some batches with one job, then append each batch to ``table`` by itself, in order.
+
+    Column ``by`` tells a row's batch and names its folder; it is not stored.  A batch without rows adds nothing.
+    """
+    spark = rows.sparkSession
+    location = table_location(spark, table)
+    hidden = f"{location}/_writing-{uuid.uuid4().hex}"
+    try:
+        # The rows are dealt out by batch; Spark divides a batch that is too large for one task.
+        rows.hint("rebalance", by).write.mode("append").partitionBy(by).parquet(hidden)
+        filled, names = set(subfolders(spark, hidden)), [f"{by}={batch}" for batch in batches]
+        if not filled <= set(names):
+            raise ValueError(f"rows of other batches: {sorted(filled - set(names))}")
+        for name in names:
+            if name in filled:
+                move_folder(spark, f"{hidden}/{name}", f"{location}/{name}")
+    finally:
+        remove_folder(spark, hidden)
+        spark.catalog.refreshTable(table)
+
+
 def load_raw_batches(
     spark: SparkSession,
     landing: DataFrame,
@@ -92,24 +120,11 @@ def load_raw_batches(
         raise TableNotFound(f"cannot append to {table}: table does not exist")
     done = loaded_batches(spark, table)
     pending = sorted({row[0] for row in landing.select("batch_id").distinct().collect()} - done)
-    location = table_location(spark, table)
-    hidden = f"{location}/_writing-{uuid.uuid4().hex}"
     written: list[int] = []
-    size = -(-len(pending) // WRITE_JOBS)
-    try:
-        while pending[len(written) :]:
-            ids = pending[len(written) : len(written) + size]
-            rows = landing.where(F.col("batch_id").between(ids[0], ids[-1]) & F.col("batch_id").isin(ids))
-            # The rows are dealt out by batch; Spark divides a batch that is too large for one task.
-            dealt = build(rows, run_start()).withColumn(BATCH_FOLDER, F.col("batch_id")).hint("rebalance", BATCH_FOLDER)
-            dealt.write.mode("append").partitionBy(BATCH_FOLDER).parquet(hidden)
-            for batch_id in ids:
-                name = f"{BATCH_FOLDER}={batch_id}"
-                move_folder(spark, f"{hidden}/{name}", f"{location}/{name}")
-                written.append(batch_id)
-    finally:
-        remove_folder(spark, hidden)
-        spark.catalog.refreshTable(table)
+    for ids in neighbours(pending):
+        rows = landing.where(F.col("batch_id").between(ids[0], ids[-1]) & F.col("batch_id").isin(ids))
+        append_each(build(rows, run_start()).withColumn(BATCH_FOLDER, F.col("batch_id")), BATCH_FOLDER, ids, table)
+        written += ids
     return written
 
 
