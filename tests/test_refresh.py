@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.reference import as_multiset
 from tierline.plans import refresh
+from tierline.sinks.storage import folder_bytes
 from tierline.sources.feeds import read_feed
 
 MARCH = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
@@ -57,3 +58,19 @@ def test_repeats_and_other_cuts(spark, sf0001):
     assert state() == before
     found = {(r.feed, r.name): (r.ingested_at, r.record_id) for r in spark.table(tables["refined"]).collect()}
     assert found == _latest(spark, sf0001) and len(found) == sum(before[0].values())
+
+
+def test_a_refresh_writes_changed_names_only(spark, sf0001):
+    tables = {layer: f"{name}_small" for layer, name in refresh.CURRENT_TABLES.items()}
+    feeds = {feed: read_feed(spark, sf0001, feed) for feed in ("car", "bike")}
+    refresh.create_tables(spark, feeds, tables)
+    refresh.refresh(spark, feeds, 1, tables)
+
+    def stored():
+        return folder_bytes(spark, spark.conf.get("spark.sql.warehouse.dir"))
+
+    before = stored()
+    refresh.refresh(spark, {feed: rows.limit(1) for feed, rows in feeds.items()}, 2, tables)
+    one = stored() - before
+    refresh.refresh(spark, feeds, 3, tables)
+    assert one < (stored() - before - one) / 2

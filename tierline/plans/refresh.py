@@ -4,6 +4,9 @@ A refresh takes the landing rows that arrived since the last one.  It appends th
 raw tables, renews their names in the trusted tables with the latest record of each, and
 then those names in the refined table.  Names without new rows keep theirs, stamp included.
 
+The trusted and refined tables show the latest of the rows brought in for a name, so a
+refresh writes the changed names only and reads none of the others.
+
 Every step can be repeated: a period's raw rows lie in a folder of their own, and a
 trusted row only gives way to a later record.  So a refresh that stopped is run again.
 """
@@ -20,7 +23,7 @@ from tierline.operators.clean import parse_measures
 from tierline.operators.latest import latest_per_key
 from tierline.operators.quality import run_start
 from tierline.plans.layers import MEASURES, build_raw, build_refined
-from tierline.sinks.tables import create_empty_table, renew_rows, write_epoch
+from tierline.sinks.tables import create_empty_table, create_latest_table, read_changes, renew_latest, write_epoch
 from tierline.sources.feeds import read_feed
 from tierline.sources.files import read_table
 
@@ -32,6 +35,8 @@ CURRENT_TABLES = {
     "refined": "refined_analytics.current_vehicles",
 }
 LATEST = ["ingested_at", "record_id"]
+#: Of equal records the one written first stays, stamp included.
+FIRST_LATEST = [*LATEST, "-unix_micros(_processing_timestamp)"]
 
 
 def _latest(rows: DataFrame) -> DataFrame:
@@ -52,8 +57,8 @@ def create_tables(spark: SparkSession, landing: Mapping[str, DataFrame], tables:
         raw = build_raw(rows.limit(0))
         trusted[feed] = parse_measures(raw, MEASURES[feed])
         create_empty_table(spark, tables[f"raw_{feed}"], raw.schema)
-        create_empty_table(spark, tables[f"trusted_{feed}"], trusted[feed].schema)
-    create_empty_table(spark, tables["refined"], _published(trusted).schema)
+        create_latest_table(spark, tables[f"trusted_{feed}"], trusted[feed].schema, ["name"], FIRST_LATEST)
+    create_latest_table(spark, tables["refined"], _published(trusted).schema, ["feed", "name"], FIRST_LATEST)
 
 
 def refresh(spark: SparkSession, landing: Mapping[str, DataFrame], period: int, tables: Mapping[str, str]) -> None:
@@ -65,18 +70,11 @@ def refresh(spark: SparkSession, landing: Mapping[str, DataFrame], period: int,
     at = run_start()
     changed = {}
     for feed, rows in landing.items():
-        raw, trusted = tables[f"raw_{feed}"], tables[f"trusted_{feed}"]
-        write_epoch(build_raw(rows, at), raw, "period", period)
-        new = parse_measures(_latest(build_raw(rows, at)), MEASURES[feed])
-        now = read_table(spark, trusted)
-        same = F.col("new.name").eqNullSafe(F.col("now.name"))
-        order = [F.struct(*[F.col(f"{side}.{c}") for c in LATEST]) for side in ("now", "new")]
-        later = new.alias("new").join(now.alias("now"), same & (order[0] >= order[1]), "left_anti")
-        renew_rows(later, trusted, ["name"])
-        names = rows.select("name").distinct().alias("n")
-        here = read_table(spark, trusted).alias("t")
-        changed[feed] = here.join(names, F.col("t.name").eqNullSafe(F.col("n.name")), "left_semi")
-    renew_rows(_published(changed), tables["refined"], ["feed", "name"])
+        write_epoch(build_raw(rows, at), tables[f"raw_{feed}"], "period", period)
+        trusted = tables[f"trusted_{feed}"]
+        renew_latest(parse_measures(_latest(build_raw(rows, at)), MEASURES[feed]), trusted, ["name"], LATEST)
+        changed[feed] = read_changes(spark, trusted).where(F.col("_processing_timestamp") == F.lit(at).cast("timestamp"))
+    renew_latest(_published(changed), tables["refined"], ["feed", "name"], LATEST)
 
 
 def refresh_changed_vehicles(spark: SparkSession, data_dir: str, start: str = "2025-01") -> DataFrame:
